@@ -411,3 +411,98 @@ def sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def late_reading_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_reading_report(read_readings(spark, root), read_table_at(spark, root, "reading_updates"))
+
+
+# ---- storage and refresh -------------------------------------------------
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    """Projection of the stored clean table: run, time, robot, field, value."""
+    store = _store(spark, "tables")
+    store.write("load_cell_clean", Pipeline(spark, root).clean)
+    return store.read("load_cell_clean", ["run_uuid", "ts", "robot_id", "field", "value"])
+
+
+def refresh_table(spark: SparkSession, root: str) -> DataFrame:
+    """Runtime statistics table replaced in full by a committed new version."""
+    store = _store(spark, "tables")
+    store.write("load_cell_runtime_stats", Pipeline(spark, root).runtime)
+    return store.read("load_cell_runtime_stats")
+
+
+def write_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Aligned table stored by run; rows stored per run, read back."""
+    from cellmetry.sources.runstore import read_by_run
+    from cellmetry.sources.runstore import write_by_run as store_by_run
+
+    p = Pipeline(spark, root)
+    path = new_workspace(spark, "by-run")
+    store_by_run(p.pivot_clean, path, p.spec.segment_ms)
+    back = read_by_run(spark, path, p.pivot_clean.schema)
+    return back.groupBy("run_uuid").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def read_run_window(spark: SparkSession, root: str) -> DataFrame:
+    """Middle half (in time) of the largest run, read from the run-partitioned store."""
+    from cellmetry.sources.runstore import read_run
+    from cellmetry.sources.runstore import write_by_run as store_by_run
+
+    p = Pipeline(spark, root)
+    path = new_workspace(spark, "by-run")
+    store_by_run(p.pivot_clean, path, p.spec.segment_ms)
+    schema = p.pivot_clean.schema
+    top = (
+        p.clean.groupBy("run_uuid")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("run_uuid").asc())
+        .limit(1)
+        .collect()
+    )
+    if not top:
+        return spark.createDataFrame([], schema)
+    run = top[0]["run_uuid"]
+    span = read_run(spark, path, schema, [run]).agg(F.min("ts").alias("s"), F.max("ts").alias("e")).collect()[0]
+    s, e = span["s"], span["e"]
+    quarter = (e - s) // 4
+    return read_run(spark, path, schema, [run], s + quarter, s + 3 * quarter)
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh from the raw readings to the eight published datasets (manifest)."""
+    from cellmetry.plans import refresh
+
+    p = Pipeline(spark, root)
+    return refresh.daily_refresh(spark, table_path(root, "readings"), p.spec, new_workspace(spark, "refresh"), root)
+
+
+def publish_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """The eight stage outputs published under a fresh output root."""
+    from cellmetry.plans import refresh
+
+    p = Pipeline(spark, root)
+    spec = p.spec
+    datasets = {
+        "load_cell_clean": p.clean,
+        "load_cell_pivot_clean": p.pivot_clean,
+        "load_cell_additional_features": p.features,
+        "load_cell_runtime_stats": p.runtime,
+        "load_cell_total_distance": p.distance,
+        "load_cell_total_velocity": features.total_velocity(p.features, spec),
+        "load_cell_total_acceleration": features.total_acceleration(p.features, spec),
+        "load_cell_total_force": features.total_force(p.pivot_clean, spec),
+    }
+    published = DatasetStore(spark, new_workspace(spark, "published"))
+    return refresh.publish_datasets(datasets, published, input_root=root)
+
+
+def refresh_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental refresh of the runs in a later delivery; their run summary."""
+    from cellmetry.plans.refresh import RunStore
+
+    p = Pipeline(spark, root)
+    store = RunStore(spark, new_workspace(spark, "runs"), p.spec)
+    store.build(read_readings(spark, root))
+    updates = read_table_at(spark, root, "reading_updates").select(
+        "time", "value", "field", "robot_id", "run_uuid", "sensor_type"
+    )
+    return store.refresh_runs(updates)

@@ -50,11 +50,21 @@ class DatasetStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write a complete new version, then commit it; returns its path."""
+    def current_tag(self, name: str) -> str | None:
+        """Tag of the newest committed version (see :meth:`write`)."""
+        v = self.versions(name)
+        parts = v[-1].split("-", 2) if v else []
+        return parts[2] if len(parts) == 3 else None
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None) -> str:
+        """Write a complete new version, then commit it; returns its path.
+
+        ``tag`` (letters and digits) is recorded in the version name, so a
+        caller can tell which job produced the current version.
+        """
         done = self.versions(name)
         seq = int(done[-1].split("-")[0]) + 1 if done else 1
-        version = f"{seq:012d}-{uuid.uuid4().hex[:12]}"
+        version = f"{seq:012d}-{uuid.uuid4().hex[:12]}" + (f"-{tag}" if tag else "")
         path = f"{self._dir(name)}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
