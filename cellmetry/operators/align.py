@@ -37,16 +37,18 @@ def channel_label(df: DataFrame, out: str = "channel") -> DataFrame:
     return df.withColumn(out, channel_name("field", "robot_id"))
 
 
-def pivot_channels(long: DataFrame, spec: SensorSpec, keep_segment: bool = False) -> DataFrame:
+def pivot_channels(long: DataFrame, spec: SensorSpec, keep_segment: bool = False, cluster: bool = True) -> DataFrame:
     """One row per ``(run_uuid, ts)``, one column per declared channel.
 
     A cell is the largest non-null value of that channel's readings at that
     run and time, null if none. The declared channel list fixes the columns
     (no discovery job, absent channels still get a column). Rows are
     clustered by ``(run, segment)`` first, so the aggregation and every
-    later segmented scan share this one exchange.
+    later segmented scan share this one exchange; pass ``cluster=False``
+    when the input already carries that clustering (and its segment column).
     """
-    d = cluster_by_segment(long.select("run_uuid", "ts", "robot_id", "field", "value"), KEYS, TS, spec.segment_ms)
+    d = long.select("run_uuid", "ts", "robot_id", "field", "value", *([SEG] if SEG in long.columns else []))
+    d = cluster_by_segment(d, KEYS, TS, spec.segment_ms) if cluster else d
     aggs = []
     for ch in sorted(spec.channels, key=lambda c: c.channel):
         hit = (F.col("field") == ch.field) & (F.col("robot_id") == ch.robot_id)

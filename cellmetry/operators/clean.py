@@ -185,9 +185,13 @@ def forward_fill_readings(
 
     Among several candidates at the latest ``ts`` the largest wins. Keys
     default to run, robot and field, so values never pass between robots;
-    ``keys=("run_uuid", "field")`` gives the cross-robot variant.
+    ``keys=("run_uuid", "field")`` gives the cross-robot variant. Carried
+    values are joined on ``(run, segment)``, the clustering of the
+    deduplicated readings.
     """
-    return fill_forward(df, keys, "ts", ["value"], spec.segment_ms, tie="value")
+    d = df.withColumn("_raw_value", F.col("value"))
+    out = fill_forward(d, keys, "ts", ["value"], spec.segment_ms, tie="_raw_value", cluster=["run_uuid"])
+    return out.drop("_raw_value")
 
 
 def add_row_id(df: DataFrame, key_cols: Sequence[str], bucket_bits: int = 22, out: str = "id") -> DataFrame:
@@ -216,18 +220,22 @@ class CleanResult:
     clean: DataFrame  # the clean table
 
 
-def clean_stage(raw: DataFrame, spec: SensorSpec) -> CleanResult:
+def clean_stage(raw: DataFrame, spec: SensorSpec, materialize=None) -> CleanResult:
     """Raw readings to the clean table.
 
     Plan: one projection (labels, ts, non-finite values, validation), one
-    exchange on ``(run, robot, field, segment)`` that serves both the
-    deduplication and the segmented forward fill, then one exchange on the
-    uniform id bucket for the repeatable row id.
+    exchange on ``(run, segment)`` that serves the deduplication, the
+    segmented forward fill and any later pivot of the same rows, then one
+    exchange on the uniform id bucket for the repeatable row id.
+    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the
+    deduplicated readings, which several branches read.
     """
     tagged = validate_readings(raw, spec)
     ok = accepted(tagged).drop("time")
-    keyed = cluster_by_segment(ok, ["run_uuid", "robot_id", "field"], "ts", spec.segment_ms)
+    keyed = cluster_by_segment(ok, ["run_uuid"], "ts", spec.segment_ms)
     unfilled = keyed.dropDuplicates([*READING_KEY, SEG])
+    if materialize is not None:
+        unfilled = materialize(unfilled)
     filled = fill_forward(
         unfilled.withColumn("_raw_value", F.col("value")),
         ["run_uuid", "robot_id", "field"],
@@ -235,6 +243,7 @@ def clean_stage(raw: DataFrame, spec: SensorSpec) -> CleanResult:
         ["value"],
         spec.segment_ms,
         tie="_raw_value",
+        cluster=["run_uuid"],
     )
     # The id keys on the reading as delivered (before filling), which is unique.
     id_keys = ["run_uuid", "robot_id", "sensor_type", "field", "ts", "_raw_value"]
@@ -249,7 +258,7 @@ def clean_stage(raw: DataFrame, spec: SensorSpec) -> CleanResult:
         "sensor_type",
         "value",
     )
-    return CleanResult(tagged=tagged, unfilled=unfilled.drop(SEG), clean=clean)
+    return CleanResult(tagged=tagged, unfilled=unfilled, clean=clean)
 
 
 def clean_readings(raw: DataFrame, spec: SensorSpec) -> DataFrame:

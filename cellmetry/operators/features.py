@@ -65,41 +65,46 @@ def _positions(wide: DataFrame, spec: SensorSpec) -> list[str]:
     return [c for c in spec.position_channels if c in wide.columns]
 
 
+def _narrow(wide: DataFrame, cols: Sequence[str]) -> DataFrame:
+    # Keep the segment column when present so the scan reuses its partitioning.
+    return wide.select("run_uuid", "ts", *cols, *([SEG] if SEG in wide.columns else []))
+
+
 def time_delta(wide: DataFrame, spec: SensorSpec) -> DataFrame:
     """Seconds since the previous grid row of the run (null on the first)."""
-    h = _with_history(wide.select("run_uuid", "ts"), spec, [], depth=1)
+    h = _with_history(_narrow(wide, []), spec, [], depth=1)
     return h.select("run_uuid", "ts", _dt().alias("ts_delta"))
 
 
 def velocity(wide: DataFrame, spec: SensorSpec) -> DataFrame:
     """Per-axis velocity ``v<channel>`` of every position channel, mm/s."""
     pos = _positions(wide, spec)
-    h = _with_history(wide.select("run_uuid", "ts", *pos), spec, pos, depth=1)
+    h = _with_history(_narrow(wide, pos), spec, pos, depth=1)
     return h.select("run_uuid", "ts", *[_velocity(c).alias(f"v{c}") for c in pos])
 
 
 def acceleration(wide: DataFrame, spec: SensorSpec) -> DataFrame:
     """Per-axis acceleration ``a<channel>`` from the latest two steps, mm/s^2."""
     pos = _positions(wide, spec)
-    h = _with_history(wide.select("run_uuid", "ts", *pos), spec, pos, depth=2)
+    h = _with_history(_narrow(wide, pos), spec, pos, depth=2)
     return h.select("run_uuid", "ts", *[_acceleration(c).alias(f"a{c}") for c in pos])
 
 
 def step_distance(wide: DataFrame, spec: SensorSpec) -> DataFrame:
     """Distance each robot's tool moved since the previous grid row, mm."""
     pos = _positions(wide, spec)
-    h = _with_history(wide.select("run_uuid", "ts", *pos), spec, pos, depth=1)
+    h = _with_history(_narrow(wide, pos), spec, pos, depth=1)
     robots = spec.robots_with("position")
     return h.select(
         "run_uuid", "ts", *[_step(*spec.vector(r, "position")).alias(f"distance{r}_total") for r in robots]
     )
 
 
-def positional_features(wide: DataFrame, spec: SensorSpec) -> DataFrame:
+def positional_features(wide: DataFrame, spec: SensorSpec, keep_segment: bool = False) -> DataFrame:
     """The aligned frame plus per-axis velocities and accelerations."""
     pos = _positions(wide, spec)
     h = _with_history(wide, spec, pos, depth=2)
-    base = [c for c in wide.columns if c != SEG]
+    base = [c for c in wide.columns if c != SEG or keep_segment]
     return h.select(
         *base,
         *[_velocity(c).alias(f"v{c}") for c in pos],
@@ -155,7 +160,7 @@ def feature_table(features: DataFrame, spec: SensorSpec) -> DataFrame:
 def kinematics(wide: DataFrame, spec: SensorSpec) -> DataFrame:
     """Speed and acceleration magnitude of each robot over any aligned frame."""
     pos = _positions(wide, spec)
-    h = _with_history(wide.select("run_uuid", "ts", *pos), spec, pos, depth=2)
+    h = _with_history(_narrow(wide, pos), spec, pos, depth=2)
     robots = spec.robots_with("position")
     cols = []
     for r in robots:

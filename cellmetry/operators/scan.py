@@ -65,35 +65,56 @@ def fill_forward(
     cols: Sequence[str],
     segment_ms: int,
     tie: str | None = None,
+    cluster: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace nulls in ``cols`` by the latest non-null value within ``keys``.
 
-    Candidates are rows at an earlier or equal ``ts``. When ``tie`` names a
-    column, rows with equal ``ts`` are ordered by it ascending with nulls
-    last, so a null takes the largest candidate at the latest ``ts`` (and a
-    null sees non-null peers at its own ``ts``). Non-null values never change
-    and leading nulls stay null.
+    Candidates are rows at an earlier or equal ``ts``; among several at the
+    latest such ``ts`` the largest wins. When ``ts`` is not unique, ``tie``
+    must name a column equal to the filled one (a copy of it): rows with
+    equal ``ts`` are then ordered by it ascending with nulls last, so a null
+    also sees its non-null peers. Non-null values never change and leading
+    nulls stay null.
+
+    ``cluster`` (a prefix of ``keys``, default ``keys``) is the key the
+    carried values are joined back on, together with the segment. Passing
+    the frame's existing partitioning key (for example the run when rows
+    are clustered by run and segment) keeps the join free of a shuffle of
+    the big side: carries for the remaining keys travel as a small map per
+    segment.
     """
     keys, cols = list(keys), list(cols)
+    cluster = list(cluster) if cluster is not None else keys
+    sub = [k for k in keys if k not in cluster]
     d = with_segment(df, ts, segment_ms)
     part = [*keys, SEG]
     order = [F.col(ts).asc()] + ([F.col(tie).asc_nulls_last()] if tie else [])
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rank = F.struct(F.col(ts), *([F.col(tie)] if tie else []))
 
-    summary = d.groupBy(*part).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(f"_sl_{c}") for c in cols]
+    # Last non-null per segment: the largest value at the latest ts that has
+    # one (two hash aggregations on primitive buffers, no sort).
+    per_ts = d.groupBy(*part, ts).agg(*[F.max(c).alias(c) for c in cols])
+    summary = per_ts.groupBy(*part).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(ts))).alias(f"_sl_{c}") for c in cols]
     )
     wc = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, *[F.last(f"_sl_{c}", True).over(wc).alias(f"_in_{c}") for c in cols])
+    if sub:
+        entry = F.struct(F.struct(*sub).alias("k"), F.struct(*[F.col(f"_in_{c}") for c in cols]).alias("v"))
+        carry = carry.groupBy(*cluster, SEG).agg(F.map_from_entries(F.collect_list(entry)).alias("_cmap"))
 
     local = d.select(
         *[c for c in d.columns if c not in cols],
         *[F.coalesce(F.col(c), F.last(c, True).over(w)).alias(c) for c in cols],
     )
-    out = _carry_join(local, carry, part)
+    out = _carry_join(local, carry, [*cluster, SEG])
+    if sub:
+        hit = F.element_at(F.col("_cmap"), F.struct(*[F.col(k) for k in sub]))
+        carried = {c: hit[f"_in_{c}"] for c in cols}
+    else:
+        carried = {c: F.col(f"_in_{c}") for c in cols}
     return out.select(
-        *[F.coalesce(F.col(c), F.col(f"_in_{c}")).alias(c) if c in cols else F.col(c) for c in local.columns]
+        *[F.coalesce(F.col(c), carried[c]).alias(c) if c in cols else F.col(c) for c in local.columns]
     )
 
 
@@ -128,12 +149,20 @@ def neighbours(
     w = Window.partitionBy(*part).orderBy(F.col(ts).asc())
     wrun = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    aggs = []
+    aggs, shaped = [], []
     for c in cols:
         key = F.when(F.col(c).isNotNull(), F.col(ts))
-        aggs.append(F.max_by(_obs(c, ts), key).alias(f"_sl_{c}"))
-        aggs.append(F.min_by(_obs(c, ts), key).alias(f"_sf_{c}"))
-    summary = d.groupBy(*part).agg(*aggs)
+        aggs += [
+            F.max(key).alias(f"_slt_{c}"),
+            F.max_by(F.col(c), key).alias(f"_slv_{c}"),
+            F.min(key).alias(f"_sft_{c}"),
+            F.min_by(F.col(c), key).alias(f"_sfv_{c}"),
+        ]
+        shaped += [
+            F.when(F.col(f"_slt_{c}").isNotNull(), F.struct(F.col(f"_slt_{c}").alias("t"), F.col(f"_slv_{c}").alias("v"))).alias(f"_sl_{c}"),
+            F.when(F.col(f"_sft_{c}").isNotNull(), F.struct(F.col(f"_sft_{c}").alias("t"), F.col(f"_sfv_{c}").alias("v"))).alias(f"_sf_{c}"),
+        ]
+    summary = d.groupBy(*part).agg(*aggs).select(*part, *shaped)
 
     before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(
@@ -197,8 +226,14 @@ def previous_rows(
         *([F.lag(c, 2).over(w).alias(f"_l2_{c}") for c in vals] if depth == 2 else []),
     )
     # Last row of each segment, with its in-segment predecessor.
-    tail = F.struct(*[F.col(c).alias(c) for c in vals], *[F.col(f"_l1_{c}").alias(f"_l1_{c}") for c in vals])
-    summary = local.groupBy(*part).agg(F.max_by(tail, F.col(ts)).alias("_tail"))
+    last_of = [F.max_by(F.col(c), F.col(ts)).alias(c) for c in vals if c != ts]
+    last_of += [F.max_by(F.col(f"_l1_{c}"), F.col(ts)).alias(f"_l1_{c}") for c in vals]
+    fields = [*vals, *[f"_l1_{c}" for c in vals]]
+    summary = (
+        local.groupBy(*part)
+        .agg(F.max(ts).alias(ts), *last_of)
+        .select(*part, F.struct(*[F.col(c) for c in fields]).alias("_tail"))
+    )
     ordered = Window.partitionBy(*keys).orderBy(SEG)
     t1 = F.lag("_tail", 1).over(ordered)
     carry_cols = [t1.alias("_t1")]

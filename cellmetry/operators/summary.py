@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmetry.functions.labels import channel_name, robot_from_label
-from cellmetry.operators.features import _p1, _step, _with_history
+from cellmetry.operators.features import _narrow, _p1, _step, _with_history
 from cellmetry.operators.scan import SEG, cluster_by_segment, previous_rows
 from cellmetry.spec import SensorSpec
 
@@ -44,7 +44,7 @@ def runtime_stats(long: DataFrame) -> DataFrame:
 def distance_columns(wide: DataFrame, spec: SensorSpec) -> DataFrame:
     """One row per run: ``distance<r>_total``, each robot's summed step length."""
     pos = [c for c in spec.position_channels if c in wide.columns]
-    h = _with_history(wide.select("run_uuid", "ts", *pos), spec, pos, depth=1)
+    h = _with_history(_narrow(wide, pos), spec, pos, depth=1)
     robots = spec.robots_with("position")
     return h.groupBy("run_uuid").agg(
         *[F.sum(_step(*spec.vector(r, "position"))).alias(f"distance{r}_total") for r in robots]

@@ -20,7 +20,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmetry.operators import align, clean, features, summary
+from cellmetry.operators.scan import SEG
 from cellmetry.sources.readings import read_raw
+from cellmetry.sources.store import ensure_checkpoint_dir
 from cellmetry.spec import SensorSpec
 
 
@@ -37,8 +39,25 @@ def load_spec(spark: SparkSession, root: str, segment_ms: int = 10_000) -> Senso
     return SensorSpec.from_frame(read_table_at(spark, root, "channel_spec"), segment_ms)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint directory and cut its lineage.
+
+    Used where one frame feeds several branches of a plan (a scan and the
+    summary it carries across segments): each branch then reads the stored
+    rows instead of recomputing them, a lost executor costs a re-read, not a
+    recomputation from the raw files, and the frame keeps its partitioning.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Pipeline:
-    """Lazy stages of the telemetry job over one dataset root."""
+    """Stages of the telemetry job over one dataset root.
+
+    Stages are built on first use. The deduplicated readings and the
+    aligned frame are checkpointed when built, because several branches
+    read each of them.
+    """
 
     def __init__(
         self,
@@ -66,7 +85,7 @@ class Pipeline:
 
     @cached_property
     def stage(self) -> clean.CleanResult:
-        return clean.clean_stage(self.raw, self.spec)
+        return clean.clean_stage(self.raw, self.spec, materialize=checkpointed)
 
     @property
     def tagged(self) -> DataFrame:
@@ -74,6 +93,7 @@ class Pipeline:
 
     @property
     def unfilled(self) -> DataFrame:
+        """Accepted, deduplicated readings, clustered by run and time segment."""
         return self.stage.unfilled
 
     @property
@@ -87,16 +107,35 @@ class Pipeline:
 
     @cached_property
     def observed_grid(self) -> DataFrame:
-        """Pivoted readings before the long-form fill: real measurements only."""
-        return align.pivot_channels(self.unfilled, self.spec)
+        """Pivoted readings before the long-form fill: real measurements only.
+
+        Built on the clustering of the deduplicated readings, so the pivot,
+        the alignment and the lags below it add no exchange of their own.
+        """
+        return align.pivot_channels(self.unfilled, self.spec, keep_segment=True, cluster=False)
 
     @cached_property
+    def aligned(self) -> DataFrame:
+        """The aligned frame with its segment column (internal form).
+
+        Hold alignment of the observed grid equals hold alignment of the
+        pivoted clean readings: a long-form fill only copies the value the
+        hold would carry to the same cell, so the clean table's fill is
+        skipped on this path.
+        """
+        return checkpointed(align.align_hold(self.observed_grid, self.spec))
+
+    @property
     def pivot_clean(self) -> DataFrame:
-        return align.align_hold(self.grid, self.spec)
+        return self.aligned.drop(SEG)
 
     @cached_property
+    def features_internal(self) -> DataFrame:
+        return features.positional_features(self.aligned, self.spec, keep_segment=True)
+
+    @property
     def features(self) -> DataFrame:
-        return features.positional_features(self.pivot_clean, self.spec)
+        return self.features_internal.drop(SEG)
 
     @cached_property
     def runtime(self) -> DataFrame:
@@ -104,7 +143,7 @@ class Pipeline:
 
     @cached_property
     def distance(self) -> DataFrame:
-        return summary.total_distance(self.pivot_clean, self.spec)
+        return summary.total_distance(self.aligned, self.spec)
 
     @cached_property
     def run_summary(self) -> DataFrame:

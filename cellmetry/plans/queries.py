@@ -17,6 +17,7 @@ from cellmetry.operators import align, clean, features, quality, summary
 from cellmetry.plans.pipeline import Pipeline, read_table_at, table_path
 from cellmetry.sources import readings as rsrc
 from cellmetry.sources.store import DatasetStore, new_workspace
+from cellmetry.operators.scan import SEG
 from cellmetry.spec import RAW_TABLE_SCHEMA, READING_KEY
 
 
@@ -232,17 +233,17 @@ def union_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def align_nearest(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return align.align_nearest(p.observed_grid, p.spec)
+    return align.align_nearest(p.observed_grid, p.spec).drop(SEG)
 
 
 def align_backward_tolerance(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return align.align_backward_tolerance(p.observed_grid, p.spec, tolerance_ms=50)
+    return align.align_backward_tolerance(p.observed_grid, p.spec, tolerance_ms=50).drop(SEG)
 
 
 def align_linear(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return align.align_linear(p.observed_grid, p.spec)
+    return align.align_linear(p.observed_grid, p.spec).drop(SEG)
 
 
 def order_by_time(spark: SparkSession, root: str) -> DataFrame:

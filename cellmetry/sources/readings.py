@@ -15,9 +15,22 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A large input arrives in many splits and is returned unchanged; a small
+    one (a single Parquet row group reads as one task) would otherwise run
+    its whole pre-shuffle stage on a few cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Readings projected onto the declared raw schema (see ``enforce_schema``)."""
-    return enforce_schema(read_readings(spark, path), RAW_SCHEMA)
+    return enforce_schema(spread_small_input(read_readings(spark, path)), RAW_SCHEMA)
 
 
 def load_raw_readings(readings: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 
 import duckdb
-import pandas as pd
 
 TABLES = ("readings", "reading_updates", "legacy_readings", "channel_spec")
 
@@ -31,8 +31,10 @@ def _norm(v, digits: int):
             return 0.0
         # Relative rounding: keep `digits` significant digits.
         return float(f"{v:.{digits}g}")
-    if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").value // 1000 if v.tzinfo else v.value // 1000
+    if isinstance(v, datetime.datetime):
+        # Sessions run in UTC: naive values are UTC wall-clock times.
+        aware = v if v.tzinfo else v.replace(tzinfo=datetime.timezone.utc)
+        return round(aware.timestamp() * 1_000_000)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return str(v)
     if isinstance(v, bool):
