@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmetry.operators import align, clean, features, summary
 from cellmetry.operators.scan import SEG
 from cellmetry.sources.readings import read_raw
-from cellmetry.sources.store import ensure_checkpoint_dir
 from cellmetry.spec import SensorSpec
 
 
@@ -39,24 +39,29 @@ def load_spec(spark: SparkSession, root: str, segment_ms: int = 10_000) -> Senso
     return SensorSpec.from_frame(read_table_at(spark, root, "channel_spec"), segment_ms)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint directory and cut its lineage.
+def shared(df: DataFrame) -> DataFrame:
+    """Persist a frame that several branches of a plan read, keeping its partitioning.
 
-    Used where one frame feeds several branches of a plan (a scan and the
-    summary it carries across segments): each branch then reads the stored
-    rows instead of recomputing them, a lost executor costs a re-read, not a
-    recomputation from the raw files, and the frame keeps its partitioning.
+    A segmented scan reads its input twice (the rows and the per-segment
+    summary). Persisted (memory, spilling to disk), both branches read the
+    same partitions, and the cached plan keeps its ``(run, segment)`` hash
+    partitioning, so neither branch adds an exchange. A reliable checkpoint
+    would drop that partitioning and cost two shuffles of the big side; the
+    lineage here is short (one scan and one exchange), so a lost executor's
+    partitions are simply recomputed. Stage tables written by the refresh
+    jobs are where lineage is cut.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
 
 
 class Pipeline:
     """Stages of the telemetry job over one dataset root.
 
     Stages are built on first use. The deduplicated readings and the
-    aligned frame are checkpointed when built, because several branches
-    read each of them.
+    aligned frame are persisted when built, because several branches read
+    each of them.
     """
 
     def __init__(
@@ -85,7 +90,7 @@ class Pipeline:
 
     @cached_property
     def stage(self) -> clean.CleanResult:
-        return clean.clean_stage(self.raw, self.spec, materialize=checkpointed)
+        return clean.clean_stage(self.raw, self.spec, materialize=shared)
 
     @property
     def tagged(self) -> DataFrame:
@@ -123,7 +128,7 @@ class Pipeline:
         hold would carry to the same cell, so the clean table's fill is
         skipped on this path.
         """
-        return checkpointed(align.align_hold(self.observed_grid, self.spec))
+        return shared(align.align_hold(self.observed_grid, self.spec))
 
     @property
     def pivot_clean(self) -> DataFrame:
