@@ -592,7 +592,7 @@ STREAM_RUNTIME_STATS_SQL = RUNTIME_STATS_SQL
 STREAM_CHANNEL_SECOND_STATS_SQL = f"""WITH {_unfilled()}
 SELECT run_uuid, field || '_' || CAST(robot_id AS VARCHAR) AS channel, (ts // 1000) * 1000 AS window_start,
        count(*) AS n_rows, count(value) AS n_values, min(value) AS min_value, max(value) AS max_value,
-       avg(value) AS mean_value
+       CAST(sum(CAST(value AS DECIMAL(38, 12))) AS DOUBLE) / count(value) AS mean_value
 FROM unfilled GROUP BY ALL"""
 
 _DATASETS = [
