@@ -196,6 +196,7 @@ class RunStore:
     """
 
     DATASETS = ("raw", "clean", "pivot_clean", "run_summary")
+    INDEX = "run_index"
 
     def __init__(self, spark: SparkSession, root: str, spec: SensorSpec):
         self.spark = spark
@@ -212,25 +213,44 @@ class RunStore:
         fields = [f if f.name != "run_uuid" else T.StructField("run_uuid", T.LongType()) for f in inferred.fields]
         return self.spark.read.schema(T.StructType(fields)).parquet(self.path(name))
 
-    def _compute(self, raw: DataFrame) -> dict[str, DataFrame]:
+    def _index(self, runs: DataFrame) -> DataFrame:
+        """Extend the run registry (ids of clean rows are keyed by it)."""
+        ensure_checkpoint_dir(self.spark)
+        path = self.path(self.INDEX)
+        try:
+            registry = self.spark.read.parquet(path)
+        except Exception as exc:  # no registry before the first build
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            registry = None
+        fresh = clean.index_new_runs(runs, registry).checkpoint()
+        fresh.write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _recompute(self, raw: DataFrame) -> None:
+        """Write every derived dataset for the runs in ``raw``, stage by stage.
+
+        Each dataset is written, then read back (pruned to these runs) to
+        build the next one, so no stage is computed twice.
+        """
         spec = self.spec
         stage = clean.clean_stage(raw.select(*RAW_COLUMNS), spec)
-        pivot_clean = align.align_hold(align.pivot_channels(stage.clean, spec), spec)
-        runtime = summary.runtime_stats(stage.clean)
-        dist = summary.total_distance(pivot_clean, spec)
-        return {
-            "clean": stage.clean,
-            "pivot_clean": pivot_clean,
-            "run_summary": summary.run_summary(runtime, dist),
-        }
+        runs = stage.unfilled.select("run_uuid").distinct().checkpoint()
+        index = self._index(runs)
+        _write_runs(clean.clean_by_run(stage.unfilled, spec, index), self.path("clean"), spec.segment_ms)
+        cleaned = self.read("clean").join(runs, "run_uuid", "left_semi")
+        pivot_clean = align.align_hold(align.pivot_channels(cleaned, spec), spec)
+        _write_runs(pivot_clean, self.path("pivot_clean"), spec.segment_ms)
+        aligned = self.read("pivot_clean").join(runs, "run_uuid", "left_semi")
+        runtime = summary.runtime_stats(cleaned)
+        dist = summary.total_distance(aligned, spec)
+        _write_runs(summary.run_summary(runtime, dist), self.path("run_summary"), spec.segment_ms)
 
     def build(self, readings: DataFrame) -> None:
         """Full build of every dataset from a readings frame."""
         raw = clean.enforce_schema(readings).distinct()
         _write_runs(raw, self.path("raw"), self.spec.segment_ms)
-        stored = self.read("raw")
-        for name, df in self._compute(stored).items():
-            _write_runs(df, self.path(name), self.spec.segment_ms)
+        self._recompute(self.read("raw"))
 
     def refresh_runs(self, new_readings: DataFrame) -> DataFrame:
         """Recompute the runs that received valid new readings; returns their summary.
@@ -249,7 +269,6 @@ class RunStore:
         merged = history.select(*RAW_COLUMNS).unionByName(new.join(changed, "run_uuid", "left_semi").select(*RAW_COLUMNS))
         merged = merged.distinct().checkpoint()
         _write_runs(merged, self.path("raw"), self.spec.segment_ms)
-        for name, df in self._compute(merged).items():
-            _write_runs(df, self.path(name), self.spec.segment_ms)
+        self._recompute(merged)
         out = self.read("run_summary").join(changed, "run_uuid", "left_semi")
         return out.select("run_uuid", "robot_id", "run_starttime", "run_endtime", "total_runtime_s", "distance")
