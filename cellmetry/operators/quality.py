@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellmetry.functions.labels import normalize_label
 from cellmetry.functions.time import epoch_ms, epoch_us, utc_date_of_ms
+from cellmetry.operators.quantile import group_median
 from cellmetry.spec import READING_KEY
 
 RAW_COLUMNS = ("time", "value", "field", "robot_id", "run_uuid", "sensor_type")
@@ -105,24 +106,27 @@ def _robust_scores(unfilled: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def _median(c: Column, exact: bool, accuracy: int) -> Column:
-    return F.median(c) if exact else F.percentile_approx(c, 0.5, accuracy)
-
-
 def mask_outliers(unfilled: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Flag and null values whose robust z-score ``0.6745 |v - m| / MAD`` exceeds 3.5.
 
     ``m`` is the median of the stream (run, robot, field) and ``MAD`` the
     median absolute deviation; nothing is flagged where MAD is 0. The
-    statistics are two keyed aggregations joined back on the stream key
-    (adaptive execution broadcasts them when small and splits skewed
-    streams). ``exact=False`` uses the bounded ``percentile_approx`` sketch
-    instead of the exact value-count aggregate.
+    statistics are exact medians found by distributed selection
+    (:func:`cellmetry.operators.quantile.group_median`), joined back on the
+    stream key (adaptive execution broadcasts them when small and splits
+    skewed streams). ``exact=False`` uses the bounded ``percentile_approx``
+    sketch instead.
     """
     key = list(STREAM_KEY)
-    med = unfilled.groupBy(*key).agg(_median(F.col("value"), exact, accuracy).alias("_m"))
+    if exact:
+        med = group_median(unfilled, key, "value").withColumnRenamed("median", "_m")
+    else:
+        med = unfilled.groupBy(*key).agg(F.percentile_approx("value", 0.5, accuracy).alias("_m"))
     dev = unfilled.join(med, key, "inner").select(*key, F.abs(F.col("value") - F.col("_m")).alias("_d"))
-    mad = dev.groupBy(*key).agg(_median(F.col("_d"), exact, accuracy).alias("_mad"))
+    if exact:
+        mad = group_median(dev, key, "_d").withColumnRenamed("median", "_mad")
+    else:
+        mad = dev.groupBy(*key).agg(F.percentile_approx("_d", 0.5, accuracy).alias("_mad"))
     stats = med.join(mad, key, "inner")
     return _robust_scores(unfilled, stats)
 

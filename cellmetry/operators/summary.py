@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cellmetry.functions.labels import channel_name, robot_from_label
 from cellmetry.operators.features import _narrow, _p1, _step, _with_history
+from cellmetry.operators.quantile import discrete_median
 from cellmetry.operators.scan import SEG, cluster_by_segment, previous_rows
 from cellmetry.spec import SensorSpec
 
@@ -244,18 +245,22 @@ def _tick_intervals(unfilled: DataFrame, spec: SensorSpec) -> DataFrame:
 def stream_health(unfilled: DataFrame, spec: SensorSpec) -> DataFrame:
     """Ticks, first/last tick and median/largest interval per sensor stream.
 
-    The exact median uses Spark's ``percentile`` aggregate, whose partial
-    state is a value-to-count map: intervals are whole milliseconds, so the
-    state is bounded by the number of distinct intervals, not ticks.
+    Intervals are whole milliseconds, so the exact median comes from a
+    per-stream histogram of distinct intervals
+    (:func:`cellmetry.operators.quantile.discrete_median`): a long stream's
+    ticks are never gathered in one task.
     """
+    keys = ["run_uuid", "robot_id", "sensor_type"]
     iv = _tick_intervals(unfilled, spec)
-    return iv.groupBy("run_uuid", "robot_id", "sensor_type").agg(
+    base = iv.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_packets"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.median("interval_ms").alias("median_interval_ms"),
         F.max("interval_ms").alias("max_gap_ms"),
     )
+    med = discrete_median(iv, keys, "interval_ms").withColumnRenamed("median", "median_interval_ms")
+    out = base.join(med, keys, "left")
+    return out.select(*keys, "n_packets", "first_ts", "last_ts", "median_interval_ms", "max_gap_ms")
 
 
 def sensor_gaps(unfilled: DataFrame, spec: SensorSpec, factor: int = 5) -> DataFrame:

@@ -77,3 +77,42 @@ def test_row_ids_are_distinct_and_repeatable(spark):
     two = {(r["a"], r["b"]): r["id"] for r in add_row_id(df.repartition(5).orderBy("b"), ["a", "b"]).collect()}
     assert one == two
     assert len(set(one.values())) == len(one)
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_group_median_matches_sorting_even_with_tiny_bands(spark, seed):
+    from cellmetry.operators.quantile import group_median
+
+    rnd = random.Random(seed)
+    rows = []
+    for g in range(4):
+        n = rnd.randint(1, 400)
+        for _ in range(n):
+            # Many ties and a few extreme values.
+            v = rnd.choice([rnd.randint(0, 20), rnd.random() * 1e6, -rnd.random() * 1e-3])
+            rows.append((g, float(v)))
+    rows.append((9, None))
+    df = spark.createDataFrame(rows, "g long, x double")
+    got = {r["g"]: r["median"] for r in group_median(df, ["g"], "x", max_band=5, buckets=4).collect()}
+    for g in range(4):
+        vals = sorted(x for k, x in rows if k == g and x is not None)
+        n = len(vals)
+        want = (vals[(n - 1) // 2] + vals[n // 2]) / 2
+        assert got[g] == pytest.approx(want, rel=1e-12, abs=0)
+    assert 9 not in got
+
+
+def test_discrete_median_matches_sorting(spark):
+    from cellmetry.operators.quantile import discrete_median
+
+    rnd = random.Random(11)
+    rows = [(g, rnd.choice([10, 12, 13, 60, None])) for g in range(5) for _ in range(rnd.randint(1, 50))]
+    df = spark.createDataFrame(rows, "g long, x long")
+    got = {r["g"]: r["median"] for r in discrete_median(df, ["g"], "x").collect()}
+    for g in range(5):
+        vals = sorted(x for k, x in rows if k == g and x is not None)
+        if not vals:
+            assert g not in got
+            continue
+        n = len(vals)
+        assert got[g] == (vals[(n - 1) // 2] + vals[n // 2]) / 2
