@@ -97,28 +97,49 @@ def blend_fills(wide: DataFrame, spec: SensorSpec, cols=None) -> DataFrame:
 
 def align_nearest(wide: DataFrame, spec: SensorSpec, cols=None) -> DataFrame:
     """Each cell: the channel's measurement nearest in time; ties go earlier."""
+    return align_asof(wide, spec, "nearest", None, cols)
+
+
+def align_asof(
+    wide: DataFrame,
+    spec: SensorSpec,
+    direction: str = "backward",
+    tolerance_ms: int | None = None,
+    cols=None,
+) -> DataFrame:
+    """As-of alignment of every channel.
+
+    ``backward`` takes the latest measurement at or before the row's time,
+    ``forward`` the earliest at or after it, ``nearest`` the closer of the
+    two (ties go to the earlier). With ``tolerance_ms`` a measurement further
+    away than that leaves the cell null. Measured cells keep their value.
+    """
+    if direction not in ("backward", "forward", "nearest"):
+        raise ValueError(f"unknown direction {direction!r}")
+    ts = F.col(TS)
+
+    def within(obs: Column, gap: Column) -> Column:
+        if tolerance_ms is None:
+            return obs["v"]
+        return F.when(gap <= F.lit(int(tolerance_ms)), obs["v"])
 
     def rule(c: str) -> Column:
         p, n = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
-        ts = F.col(TS)
-        return (
-            F.when(p.isNull(), n["v"])
-            .when(n.isNull(), p["v"])
-            .when((ts - p["t"]) <= (n["t"] - ts), p["v"])
-            .otherwise(n["v"])
-        )
+        back = within(p, ts - p["t"])
+        ahead = within(n, n["t"] - ts)
+        if direction == "backward":
+            return back
+        if direction == "forward":
+            return ahead
+        prefer_back = p.isNotNull() & (n.isNull() | ((ts - p["t"]) <= (n["t"] - ts)))
+        return F.when(prefer_back, back).otherwise(ahead)
 
-    return _fill(wide, spec, cols, rule, want_next=True)
+    return _fill(wide, spec, cols, rule, want_next=direction != "backward")
 
 
 def align_backward_tolerance(wide: DataFrame, spec: SensorSpec, tolerance_ms: int = 50, cols=None) -> DataFrame:
     """Each cell: the latest measurement at or before its ts, if at most ``tolerance_ms`` old."""
-
-    def rule(c: str) -> Column:
-        p = F.col(f"_prev_{c}")
-        return F.when((F.col(TS) - p["t"]) <= F.lit(int(tolerance_ms)), p["v"])
-
-    return _fill(wide, spec, cols, rule)
+    return align_asof(wide, spec, "backward", tolerance_ms, cols)
 
 
 def align_linear(wide: DataFrame, spec: SensorSpec, cols=None) -> DataFrame:

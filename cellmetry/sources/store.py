@@ -73,6 +73,11 @@ class DatasetStore:
         self._commit(name, version)
         return path
 
+    def create(self, name: str, schema) -> None:
+        """Commit an empty version with ``schema`` unless the dataset exists."""
+        if not self.exists(name):
+            self.write(name, self.spark.createDataFrame([], schema))
+
     def _commit(self, name: str, version: str) -> None:
         d = self._Path(f"{self._dir(name)}/{COMMITS}")
         self._fs.mkdirs(d)

@@ -74,3 +74,10 @@ def test_backward_tolerance(grid):
     assert out == [None, 10, 13, 13, 15]
     out = column(align.align_backward_tolerance(grid, SPEC, tolerance_ms=50), "fx_1")
     assert out == [2, None, None, 4, None]
+
+
+def test_asof_directions_and_tolerance(grid):
+    assert column(align.align_asof(grid, SPEC, "forward"), "x_1") == [10, 10, 13, 15, 15]
+    assert column(align.align_asof(grid, SPEC, "backward"), "x_1") == [None, 10, 13, 13, 15]
+    assert column(align.align_asof(grid, SPEC, "nearest", tolerance_ms=500), "fx_1") == [2, None, None, 4, None]
+    assert column(align.align_asof(grid, SPEC, "nearest", tolerance_ms=1000), "fx_1") == [2, 2, 4, 4, 4]
