@@ -16,6 +16,7 @@ partitions are replaced.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -60,10 +61,11 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
 
 @dataclass
 class Stage:
-    """A stage table and how to compute it from already stored tables."""
+    """A stage table, the stage tables it reads, and how to compute it."""
 
     name: str
     build: Callable[[Callable[[str], DataFrame]], DataFrame]
+    needs: tuple[str, ...] = ()
 
 
 def refresh_stages(spark: SparkSession, input_path: str, spec: SensorSpec) -> list[Stage]:
@@ -83,15 +85,23 @@ def refresh_stages(spark: SparkSession, input_path: str, spec: SensorSpec) -> li
 
     return [
         Stage("raw", raw),
-        Stage("quarantine", quarantine),
-        Stage("clean", cleaned),
-        Stage("pivot_clean", pivot_clean),
-        Stage("additional_features", lambda t: features.positional_features(t("pivot_clean"), spec)),
-        Stage("runtime_stats", lambda t: summary.runtime_stats(t("clean"))),
-        Stage("total_distance", lambda t: summary.total_distance(t("pivot_clean"), spec)),
-        Stage("total_velocity", lambda t: features.total_velocity(t("additional_features"), spec)),
-        Stage("total_acceleration", lambda t: features.total_acceleration(t("additional_features"), spec)),
-        Stage("total_force", lambda t: features.total_force(t("pivot_clean"), spec)),
+        Stage("quarantine", quarantine, ("raw",)),
+        Stage("clean", cleaned, ("raw",)),
+        Stage("pivot_clean", pivot_clean, ("clean",)),
+        Stage("additional_features", lambda t: features.positional_features(t("pivot_clean"), spec), ("pivot_clean",)),
+        Stage("runtime_stats", lambda t: summary.runtime_stats(t("clean")), ("clean",)),
+        Stage("total_distance", lambda t: summary.total_distance(t("pivot_clean"), spec), ("pivot_clean",)),
+        Stage(
+            "total_velocity",
+            lambda t: features.total_velocity(t("additional_features"), spec),
+            ("additional_features",),
+        ),
+        Stage(
+            "total_acceleration",
+            lambda t: features.total_acceleration(t("additional_features"), spec),
+            ("additional_features",),
+        ),
+        Stage("total_force", lambda t: features.total_force(t("pivot_clean"), spec), ("pivot_clean",)),
     ]
 
 
@@ -101,19 +111,32 @@ def run_stages(
     spec: SensorSpec,
     workspace: str,
     until: str | None = None,
+    parallelism: int = 4,
 ) -> DatasetStore:
     """Compute and commit every stage not yet committed for this input.
 
     Stage tables live under ``workspace/<input fingerprint>``, so a rerun on
-    the same input resumes after the last committed stage. ``until`` stops
-    after the named stage.
+    the same input resumes after the last committed stage. Stages run as
+    soon as the tables they read are committed, up to ``parallelism`` at a
+    time. ``until`` stops after the named stage (and the ones listed before it).
     """
     tables = DatasetStore(spark, f"{workspace.rstrip('/')}/stages-{input_fingerprint(spark, input_path)}")
-    for stage in refresh_stages(spark, input_path, spec):
-        if not tables.exists(stage.name):
-            tables.write(stage.name, stage.build(tables.read))
-        if stage.name == until:
-            break
+    stages = refresh_stages(spark, input_path, spec)
+    if until is not None:
+        stages = stages[: [s.name for s in stages].index(until) + 1]
+    done = {s.name for s in stages if tables.exists(s.name)}
+    pending = [s for s in stages if s.name not in done]
+    # Stages whose inputs are committed run together as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        while pending:
+            ready = [s for s in pending if all(n in done for n in s.needs)]
+            if not ready:
+                raise RuntimeError(f"stages with unmet inputs: {[s.name for s in pending]}")
+            jobs = {s.name: pool.submit(tables.write, s.name, s.build(tables.read)) for s in ready}
+            for name, job in jobs.items():
+                job.result()
+                done.add(name)
+            pending = [s for s in pending if s.name not in done]
     return tables
 
 
@@ -132,10 +155,11 @@ def publish_datasets(
     if input_root is not None and is_inside(published.root, input_root):
         raise ValueError(f"output root {published.root} lies inside input root {input_root}")
     items = list(datasets.items()) if isinstance(datasets, dict) else list(datasets)
-    for name, df in items:
-        if tag is not None and published.current_tag(name) == tag:
-            continue
-        published.write(name, df, tag=tag)
+    todo = [(name, df) for name, df in items if tag is None or published.current_tag(name) != tag]
+    # Datasets are independent: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for job in [pool.submit(published.write, name, df, None, tag) for name, df in todo]:
+            job.result()
     parts = []
     for name, _ in items:
         back = published.read(name)
