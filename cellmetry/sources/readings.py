@@ -16,15 +16,17 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
+    """Spread a scan that yields fewer splits than the cluster has cores.
 
     A large input arrives in many splits and is returned unchanged; a small
     one (a single Parquet row group reads as one task) would otherwise run
-    its whole pre-shuffle stage on a few cores.
+    its whole pre-shuffle stage on a few cores. Rows are hash-partitioned on
+    all their columns, which is deterministic without the local sort that a
+    round-robin repartition needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *df.columns)
     return df
 
 
