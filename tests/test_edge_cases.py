@@ -1,4 +1,7 @@
-"""Edge cases of cleaning, validation and alignment."""
+"""Edge cases of cleaning, validation and alignment.
+
+Run ids, times and values are made up for the tests.
+"""
 
 import math
 

@@ -1,4 +1,7 @@
-"""One run, robot 1, worked by hand (positions in mm, forces in N, 1 s steps)."""
+"""One run, robot 1, worked by hand (positions in mm, forces in N, 1 s steps).
+
+The run id and readings are made up for the test.
+"""
 
 import math
 
