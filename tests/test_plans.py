@@ -23,3 +23,12 @@ def test_features_add_no_exchange_of_the_aligned_frame(spark, data_dir):
     # lag scan reads it without a shuffle; only the per-segment summary moves.
     for i in scans:
         assert not lines[i - 1].startswith("Exchange"), lines[i - 1]
+
+
+def test_validation_is_a_projection(spark, data_dir):
+    from cellmetry.operators import clean
+    from cellmetry.spec import SensorSpec
+
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/readings.parquet")
+    plan = _plan(clean.validate_readings(raw, SensorSpec()))
+    assert "Exchange" not in plan and "Join" not in plan

@@ -37,3 +37,51 @@ def test_run_partitioned_store_prunes_and_keeps_ids(spark):
     assert [tuple(r) for r in out.collect()] == [(big, 1, 1.0)]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "run_uuid" in plan
+
+
+def test_create_commits_an_empty_typed_version_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = DatasetStore(spark, root)
+    store.create("t", "a long, b string")
+    assert store.read("t").count() == 0
+    assert store.read("t").schema.simpleString() == "struct<a:bigint,b:string>"
+    store.write("t", spark.range(2).selectExpr("id AS a", "'x' AS b"))
+    store.create("t", "a long, b string")
+    assert store.read("t").count() == 2
+
+
+def _files(path):
+    out = {}
+    for d, _, names in os.walk(path):
+        for n in names:
+            if n.endswith(".parquet"):
+                p = os.path.join(d, n)
+                with open(p, "rb") as fh:
+                    out[p] = fh.read()
+    return out
+
+
+def test_incremental_refresh_leaves_other_runs_untouched(spark):
+    from cellmetry.plans.refresh import RunStore
+    from cellmetry.spec import SensorSpec
+    from tests.util import iso, readings
+
+    # Made-up runs: run A gets a late reading, run B gets nothing.
+    run_a, run_b = 8910095844186657261, 8910095844186657262
+    rows = []
+    for run in (run_a, run_b):
+        for ms in (0, 1000, 2000):
+            rows += [(iso(ms), float(ms), f, 1, run, "encoder") for f in ("x", "y", "z")]
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    store = RunStore(spark, root, SensorSpec(segment_ms=1000))
+    store.build(readings(spark, rows))
+    before = {p: b for p, b in _files(root).items() if f"run_uuid={run_b}" in p}
+    late = [(iso(1500), 7.0, f, 1, run_a, "encoder") for f in ("x", "y", "z")]
+    changed = store.refresh_runs(readings(spark, late))
+    assert {r["run_uuid"] for r in changed.collect()} == {run_a}
+    after = {p: b for p, b in _files(root).items() if f"run_uuid={run_b}" in p}
+    assert before and before == after
+    clean_a = store.read("clean").filter(f"run_uuid = {run_a}").count()
+    assert clean_a == 12
+    ids = [r["id"] for r in store.read("clean").select("id").collect()]
+    assert len(ids) == len(set(ids))
