@@ -51,6 +51,8 @@ def shared(df: DataFrame) -> DataFrame:
     partitions are simply recomputed. Stage tables written by the refresh
     jobs are where lineage is cut.
     """
+    # Materialise now: only a filled cache reports its final partitioning,
+    # which lets later plans read it without an exchange.
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
@@ -61,7 +63,7 @@ class Pipeline:
 
     Stages are built on first use. The deduplicated readings and the
     aligned frame are persisted when built, because several branches read
-    each of them.
+    each of them; validation alone builds neither.
     """
 
     def __init__(
@@ -92,9 +94,10 @@ class Pipeline:
     def stage(self) -> clean.CleanResult:
         return clean.clean_stage(self.raw, self.spec, materialize=shared)
 
-    @property
+    @cached_property
     def tagged(self) -> DataFrame:
-        return self.stage.tagged
+        """Every raw reading with its rejection reason (a projection)."""
+        return clean.validate_readings(self.raw, self.spec)
 
     @property
     def unfilled(self) -> DataFrame:
