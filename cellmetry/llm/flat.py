@@ -43,6 +43,12 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int,
         first = end
 
 
+def one_text(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes, offsets) of a single text."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return data, np.array([0, len(data)])
+
+
 @lru_cache(1)
 def class_table() -> np.ndarray:
     """Class of every code point, from the Unicode properties that split patterns use."""
