@@ -50,21 +50,25 @@ granted. """ + PERMISSION),
 ]
 
 
-def canonical(text: Column) -> Column:
-    """The text in lower case without copyright lines and punctuation, equal spellings made one."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$", " ")
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+def same_spelling(text: Column) -> Column:
+    """The text with equal spellings made one."""
     return reduce(lambda x, pair: F.replace(x, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, text)
 
 
-def digest(text: Column) -> Column:
-    """The digest by which canonical texts are looked up."""
-    return F.sha2(canonical(text), 256)
+def canonical_lines(text: Column) -> Column:
+    """The text's lines in lower case without punctuation; copyright lines are empty."""
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$", " ")
+    return same_spelling(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
+
+
+def whole(lines: Column) -> Column:
+    """Digest of canonical lines as one text."""
+    return F.sha2(same_spelling(F.trim(F.regexp_replace(lines, r"[ \n]+", " "))), 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """license_id and digest of the built-in texts and notices."""
-    return spark.createDataFrame(KNOWN, "license_id string, text string").select("license_id", digest(F.col("text")).alias("digest")).distinct()
+    return spark.createDataFrame(KNOWN, "license_id string, text string").select("license_id", whole(canonical_lines(F.col("text"))).alias("digest")).distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -77,7 +81,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     without one together. Other columns than doc_id and text aren't read.
     """
     known = F.broadcast(known_licenses(docs.sparkSession) if known is None else known)
-    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
-    parts = docs.select("doc_id", F.inline(F.array_append(lines, F.struct(F.lit(True).alias("whole"), F.col("text").alias("part")))))
-    found = parts.select("doc_id", "whole", digest(F.col("part")).alias("digest")).join(known, "digest")
+    texts = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    single = F.transform(F.split("lines", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), F.sha2(F.trim(x), 256).alias("digest")))
+    parts = texts.select("doc_id", F.inline(F.array_append(single, F.struct(F.lit(True).alias("whole"), whole(F.col("lines")).alias("digest")))))
+    found = parts.join(known, "digest")
     return found.groupBy("doc_id", "license_id").agg(F.bool_or("whole").alias("whole"), F.count_if(~F.col("whole")).alias("n_lines"))
