@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that reads as a whole number: optional sign, digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Text that reads as a whole number possibly written with a zero fraction.
-WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 
 
 def _col(c) -> Column:
@@ -44,5 +44,5 @@ def text_to_bigint(c) -> Column:
 def whole_text_to_bigint(c) -> Column:
     """Text to bigint accepting ``2`` and ``2.0``; anything else is null."""
     t = F.trim(_col(c))
-    whole = F.regexp_replace(t, r"\.0*$", "")
+    whole = F.regexp_replace(t, r"\.0*\z", "")
     return F.when(t.rlike(WHOLE_NUMBER_TEXT), whole.try_cast("long"))

@@ -23,5 +23,7 @@ def magnitude(x, y, z) -> Column:
 
 
 def double_to_bigint(c) -> Column:
-    """Bigint equal to a double's value (null when out of range or not finite)."""
-    return _col(c).try_cast("long")
+    """Bigint equal to a double's value, null where there is none (a fraction, not finite, out of range)."""
+    v = _col(c)
+    whole = v.try_cast("long")
+    return F.when((whole.cast("double") == v) & (v < F.lit(float(1 << 63))), whole)

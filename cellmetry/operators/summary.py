@@ -9,6 +9,8 @@ the number of runs, not readings. Per-robot columns become rows with an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +80,14 @@ def metric_labels(robots: DataFrame) -> DataFrame:
     return extract_robot_id(labels)
 
 
+def segment_sizes(long: DataFrame, lengths_s: Sequence[int]) -> DataFrame:
+    """Rows per run and time segment for each segment length in seconds; empty segments have no row."""
+    length = F.explode(F.array(*[F.lit(s).cast("long") for s in lengths_s]))
+    start = F.col("ts") - F.pmod("ts", F.col("segment_s") * 1000)
+    rows = long.select("run_uuid", "ts", length.alias("segment_s"))
+    return rows.groupBy("segment_s", "run_uuid", start.alias("segment_start")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def extract_robot_id(labels: DataFrame, col: str = "label") -> DataFrame:
     """Robot id embedded in a label: its first run of decimal digits."""
     return labels.select(col, robot_from_label(col).alias("robot_id"))

@@ -147,7 +147,8 @@ class Pipeline:
 
     @cached_property
     def runtime(self) -> DataFrame:
-        return summary.runtime_stats(self.clean)
+        # Duplicates and fills change no first or last time, so the accepted rows will do.
+        return summary.runtime_stats(clean.accepted(self.tagged))
 
     @cached_property
     def distance(self) -> DataFrame:

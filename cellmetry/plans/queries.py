@@ -137,7 +137,7 @@ def forward_fill_readings_cross_robot(spark: SparkSession, root: str) -> DataFra
 
 
 def list_robots(spark: SparkSession, root: str) -> DataFrame:
-    return summary.list_robots(Pipeline(spark, root).clean)
+    return summary.list_robots(clean.accepted(Pipeline(spark, root).tagged))
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -374,6 +374,11 @@ def extract_robot_id(spark: SparkSession, root: str) -> DataFrame:
     return summary.metric_labels(robots)
 
 
+def segment_size_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per run and time segment at 10, 60 and 600 seconds, to choose the length for ordered scans."""
+    return summary.segment_sizes(Pipeline(spark, root).unfilled, (10, 60, 600))
+
+
 def robot_start_offsets(spark: SparkSession, root: str) -> DataFrame:
     return summary.robot_start_offsets(Pipeline(spark, root).runtime)
 

@@ -45,6 +45,9 @@ PUBLISHED = (
 
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 
+# Raise it when a stage computes something else, so that no table of an earlier version is taken up again.
+STAGES_VERSION = 2
+
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Hash of the files under ``path`` (names, sizes, modification times)."""
@@ -59,6 +62,12 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
 
 
+def refresh_key(spark: SparkSession, path: str, spec: SensorSpec) -> str:
+    """Names what a refresh computes from: the input files, the declared channels and the stages' version."""
+    known = f"{STAGES_VERSION}|{spec!r}|{input_fingerprint(spark, path)}"
+    return hashlib.sha256(known.encode()).hexdigest()[:16]
+
+
 @dataclass
 class Stage:
     """A stage table, the stage tables it reads, and how to compute it."""
@@ -115,12 +124,13 @@ def run_stages(
 ) -> DatasetStore:
     """Compute and commit every stage not yet committed for this input.
 
-    Stage tables live under ``workspace/<input fingerprint>``, so a rerun on
-    the same input resumes after the last committed stage. Stages run as
+    Stage tables live under a folder named for the input files and the
+    declared channels, so a rerun on the same input resumes after the last
+    committed stage and a change of either starts anew. Stages run as
     soon as the tables they read are committed, up to ``parallelism`` at a
     time. ``until`` stops after the named stage (and the ones listed before it).
     """
-    tables = DatasetStore(spark, f"{workspace.rstrip('/')}/stages-{input_fingerprint(spark, input_path)}")
+    tables = DatasetStore(spark, f"{workspace.rstrip('/')}/stages-{refresh_key(spark, input_path, spec)}")
     stages = refresh_stages(spark, input_path, spec)
     if until is not None:
         stages = stages[: [s.name for s in stages].index(until) + 1]
@@ -186,7 +196,7 @@ def daily_refresh(
     ensure_checkpoint_dir(spark)
     tables = run_stages(spark, input_path, spec, workspace)
     published = DatasetStore(spark, f"{workspace.rstrip('/')}/published")
-    tag = input_fingerprint(spark, input_path)
+    tag = refresh_key(spark, input_path, spec)
     manifest = publish_datasets(
         [(name, tables.read(stage)) for name, stage in PUBLISHED],
         published,
@@ -279,20 +289,19 @@ class RunStore:
     def refresh_runs(self, new_readings: DataFrame) -> DataFrame:
         """Recompute the runs that received valid new readings; returns their summary.
 
-        Changed runs are those of new rows that pass validation. Their full
-        history is read with partition pruning (a semi-join on the changed
-        run ids), merged with the new rows, checkpointed to cut the lineage
-        to the files about to be replaced, and every dataset's partitions
-        for those runs are overwritten.
+        Every new row is kept in the raw history. The runs to recompute are
+        those of new rows that pass validation. The history of the runs that
+        got rows is merged with these, checkpointed to cut the lineage to the
+        files about to be replaced, and the partitions are overwritten.
         """
         ensure_checkpoint_dir(self.spark)
         new = clean.enforce_schema(new_readings)
         tagged = clean.validate_readings(new, self.spec)
         changed = clean.accepted(tagged).select("run_uuid").distinct()
-        history = self.read("raw").join(changed, "run_uuid", "left_semi")
-        merged = history.select(*RAW_COLUMNS).unionByName(new.join(changed, "run_uuid", "left_semi").select(*RAW_COLUMNS))
+        history = self.read("raw").join(new.select("run_uuid").distinct(), "run_uuid", "left_semi")
+        merged = history.select(*RAW_COLUMNS).unionByName(new.select(*RAW_COLUMNS))
         merged = merged.distinct().checkpoint()
         _write_runs(merged, self.path("raw"), self.spec.segment_ms)
-        self._recompute(merged)
+        self._recompute(merged.join(changed, "run_uuid", "left_semi"))
         out = self.read("run_summary").join(changed, "run_uuid", "left_semi")
         return out.select("run_uuid", "robot_id", "run_starttime", "run_endtime", "total_runtime_s", "distance")
