@@ -211,39 +211,21 @@ def add_row_id(df: DataFrame, key_cols: Sequence[str], bucket_bits: int = 22, ou
     return d.select(rid.alias(out), *cols)
 
 
-RUN_ROW_BITS = 39
+def run_row_id(df: DataFrame, ids: DataFrame, order_cols: Sequence[str], segment_ms: int, out: str = "id") -> DataFrame:
+    """Ids from each run's own range: the range's first id plus the row's position in the run.
 
-
-def run_row_id(
-    df: DataFrame,
-    run_index: DataFrame,
-    order_cols: Sequence[str],
-    segment_ms: int,
-    out: str = "id",
-) -> DataFrame:
-    """Ids that depend only on a run's own rows: ``run_index << 39 | position``.
-
-    ``run_index`` maps each ``run_uuid`` to a number from a registry that
-    only grows, so runs recomputed separately (one streaming batch, one
-    incremental refresh) still get ids that never collide with other runs'.
+    ``ids`` gives every run the first id of a range that no other run uses
+    (``run_uuid, first_id``), so runs recomputed separately never collide.
     The position is the row's rank within its run in ``order_cols`` order
     (``ts`` first), computed per ``(run, segment)`` plus the row count of the
-    run's earlier segments, so a long run is not ranked in one task. Up to
-    2**24 runs of up to 2**39 rows each; larger inputs raise instead of
-    producing duplicate ids.
+    run's earlier segments, so a long run is not ranked in one task.
     """
     d = with_segment(df, "ts", segment_ms)
     part = ["run_uuid", SEG]
     counts = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("run_uuid").orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"), "_n")
-    offsets = offsets.join(run_index, "run_uuid", "left")
-    limit = F.lit(1 << RUN_ROW_BITS)
-    checked = F.when(
-        F.col("run_index").isNull() | (F.col("run_index") >= F.lit(1 << (63 - RUN_ROW_BITS))) | (F.col("_off") + F.col("_n") > limit),
-        F.raise_error(F.lit("row id space exhausted or run missing from the run index")),
-    ).otherwise(F.shiftleft(F.col("run_index"), RUN_ROW_BITS) + F.col("_off"))
-    base = offsets.select(*part, checked.alias("_base"))
+    offsets = counts.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    base = offsets.join(ids, "run_uuid").select(*part, (F.col("first_id") + F.col("_off")).alias("_base"))
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     local = d.withColumn("_rn", F.row_number().over(w))
     renamed = base.select(*[F.col(k).alias(f"_b_{k}") for k in part], "_base")
@@ -253,24 +235,6 @@ def run_row_id(
     return joined.select(rid.alias(out), *keep)
 
 
-def index_new_runs(runs: DataFrame, registry: DataFrame | None) -> DataFrame:
-    """Registry rows for runs not yet indexed, numbered after the registry's last.
-
-    ``runs`` and ``registry`` carry ``run_uuid`` (and ``run_index``); new runs
-    are numbered in run-id order with a distributed ``zipWithIndex``.
-    """
-    spark = runs.sparkSession
-    new = runs.select("run_uuid").distinct()
-    start = 0
-    if registry is not None:
-        new = new.join(registry.select("run_uuid"), "run_uuid", "left_anti")
-        top = registry.agg(F.max("run_index").alias("m")).collect()[0]["m"]
-        start = 0 if top is None else top + 1
-    ordered = new.orderBy("run_uuid").rdd.zipWithIndex()
-    rows = ordered.map(lambda pair: (pair[0][0], pair[1] + start))
-    return spark.createDataFrame(rows, "run_uuid long, run_index long")
-
-
 @dataclass
 class CleanResult:
     """Outputs of the cleaning stage."""
@@ -321,7 +285,7 @@ def clean_stage(raw: DataFrame, spec: SensorSpec, materialize=None) -> CleanResu
     return CleanResult(tagged=tagged, unfilled=unfilled, clean=clean)
 
 
-def clean_by_run(unfilled: DataFrame, spec: SensorSpec, run_index: DataFrame) -> DataFrame:
+def clean_by_run(unfilled: DataFrame, spec: SensorSpec, ids: DataFrame) -> DataFrame:
     """Clean rows from accepted, deduplicated readings of whole runs.
 
     Same rows and values as :func:`clean_stage`; the ids come from
@@ -333,7 +297,7 @@ def clean_by_run(unfilled: DataFrame, spec: SensorSpec, run_index: DataFrame) ->
         d, ["run_uuid", "robot_id", "field"], "ts", ["value"], spec.segment_ms, tie="_raw_value", cluster=["run_uuid"]
     )
     order = ["ts", "robot_id", "sensor_type", "field", "_raw_value"]
-    with_id = run_row_id(filled, run_index, order, spec.segment_ms)
+    with_id = run_row_id(filled, ids, order, spec.segment_ms)
     return with_id.select(
         "id", "run_uuid", "ts", utc_date_of_ms("ts").alias("date"), "robot_id", "field", "sensor_type", "value"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cellmetry.operators import align, clean, features, quality, summary
 from cellmetry.plans.pipeline import Pipeline, read_table_at, table_path
+from cellmetry.plans.refresh import RunStore
 from cellmetry.sources import readings as rsrc
 from cellmetry.sources.store import DatasetStore, new_workspace
 from cellmetry.operators.scan import SEG
@@ -501,14 +502,17 @@ def publish_datasets(spark: SparkSession, root: str) -> DataFrame:
     return refresh.publish_datasets(datasets, published, input_root=root)
 
 
+def _stored_runs(spark: SparkSession, root: str) -> RunStore:
+    store = RunStore(spark, new_workspace(spark, "runs"), Pipeline(spark, root).spec)
+    store.build(read_readings(spark, root))
+    return store
+
+
 def refresh_runs(spark: SparkSession, root: str) -> DataFrame:
     """Incremental refresh of the runs in a later delivery; their run summary."""
-    from cellmetry.plans.refresh import RunStore
+    return _stored_runs(spark, root).refresh_runs(read_table_at(spark, root, "reading_updates"))
 
-    p = Pipeline(spark, root)
-    store = RunStore(spark, new_workspace(spark, "runs"), p.spec)
-    store.build(read_readings(spark, root))
-    updates = read_table_at(spark, root, "reading_updates").select(
-        "time", "value", "field", "robot_id", "run_uuid", "sensor_type"
-    )
-    return store.refresh_runs(updates)
+
+def refresh_published_runs(spark: SparkSession, root: str) -> DataFrame:
+    """A later delivery carried into all eight published datasets; rows of each, and of the runs it touched."""
+    return _stored_runs(spark, root).refresh_published(read_table_at(spark, root, "reading_updates"))

@@ -8,9 +8,9 @@ most one stage) and a stopped refresh resumes: stages already committed
 for the same input are not recomputed, and datasets already published from
 it are not published again. Readers only ever see committed versions.
 
-``refresh_runs`` is the incremental form: only runs that received new
-readings are recomputed, each from its full history, and only their storage
-partitions are replaced.
+:class:`RunStore` is the incremental form: only runs that received new
+readings are recomputed, each from its full history, and their new rows
+replace the old ones in all datasets with a single commit.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellmetry.operators import align, clean, features, summary
-from cellmetry.operators.scan import SEG, with_segment
 from cellmetry.sources.readings import load_raw_readings, read_readings
+from cellmetry.sources.runtables import RunTables, Write
 from cellmetry.sources.store import DatasetStore, ensure_checkpoint_dir, is_inside
 from cellmetry.spec import RAW_SCHEMA, SensorSpec
 
@@ -89,13 +88,21 @@ def refresh_stages(spark: SparkSession, input_path: str, spec: SensorSpec) -> li
     def quarantine(t):
         return clean.rejected(clean.validate_readings(t("raw").select(*RAW_COLUMNS), spec))
 
-    def pivot_clean(t):
-        return align.align_hold(align.pivot_channels(t("clean"), spec), spec)
-
     return [
         Stage("raw", raw),
         Stage("quarantine", quarantine, ("raw",)),
         Stage("clean", cleaned, ("raw",)),
+        *derived_stages(spec),
+    ]
+
+
+def derived_stages(spec: SensorSpec) -> list[Stage]:
+    """The stages that follow from the clean table, in dependency order."""
+
+    def pivot_clean(t):
+        return align.align_hold(align.pivot_channels(t("clean"), spec), spec)
+
+    return [
         Stage("pivot_clean", pivot_clean, ("clean",)),
         Stage("additional_features", lambda t: features.positional_features(t("pivot_clean"), spec), ("pivot_clean",)),
         Stage("runtime_stats", lambda t: summary.runtime_stats(t("clean")), ("clean",)),
@@ -114,6 +121,20 @@ def refresh_stages(spark: SparkSession, input_path: str, spec: SensorSpec) -> li
     ]
 
 
+def run_graph(stages: list[Stage], done: set[str], run: Callable[[Stage], object], parallelism: int = 4) -> None:
+    """Run each stage not yet done as soon as those it needs are, several at a time as concurrent Spark jobs."""
+    pending = [s for s in stages if s.name not in done]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        while pending:
+            ready = [s for s in pending if all(n in done for n in s.needs)]
+            if not ready:
+                raise RuntimeError(f"stages with unmet inputs: {[s.name for s in pending]}")
+            for job in [pool.submit(run, s) for s in ready]:
+                job.result()
+            done |= {s.name for s in ready}
+            pending = [s for s in pending if s.name not in done]
+
+
 def run_stages(
     spark: SparkSession,
     input_path: str,
@@ -135,18 +156,7 @@ def run_stages(
     if until is not None:
         stages = stages[: [s.name for s in stages].index(until) + 1]
     done = {s.name for s in stages if tables.exists(s.name)}
-    pending = [s for s in stages if s.name not in done]
-    # Stages whose inputs are committed run together as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        while pending:
-            ready = [s for s in pending if all(n in done for n in s.needs)]
-            if not ready:
-                raise RuntimeError(f"stages with unmet inputs: {[s.name for s in pending]}")
-            jobs = {s.name: pool.submit(tables.write, s.name, s.build(tables.read)) for s in ready}
-            for name, job in jobs.items():
-                job.result()
-                done.add(name)
-            pending = [s for s in pending if s.name not in done]
+    run_graph(stages, done, lambda s: tables.write(s.name, s.build(tables.read)), parallelism)
     return tables
 
 
@@ -206,102 +216,65 @@ def daily_refresh(
     return manifest.select("dataset", "n_rows")
 
 
-# ---- incremental refresh by run ------------------------------------------
-
-
-def _write_runs(df: DataFrame, path: str, segment_ms: int) -> None:
-    """Replace only the run partitions present in ``df`` under ``path``."""
-    d = with_segment(df, "ts", segment_ms) if "ts" in df.columns else df
-    if SEG in d.columns:
-        d = d.repartition("run_uuid", SEG).drop(SEG)
-    (
-        d.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_uuid")
-        .parquet(path)
-    )
+def run_summary_stage(t: Callable[[str], DataFrame]) -> DataFrame:
+    return summary.run_summary(t("runtime_stats"), t("total_distance"))
 
 
 class RunStore:
-    """Per-run datasets (raw history, clean, aligned frame, run summary).
+    """Every stage table and the run summary, kept per run (see :class:`RunTables`).
 
-    Every dataset is partitioned by ``run_uuid``; a refresh of some runs
-    replaces exactly their partitions and leaves every other file alone.
+    A later delivery is carried into all of them by computing only the runs it
+    touches; one commit makes the new rows current everywhere.
     """
 
-    DATASETS = ("raw", "clean", "pivot_clean", "run_summary")
-    INDEX = "run_index"
-
     def __init__(self, spark: SparkSession, root: str, spec: SensorSpec):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.tables = RunTables(spark, root)
         self.spec = spec
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def read(self, name: str) -> DataFrame:
-        # Declare run_uuid as bigint instead of leaving partition values to
-        # type inference, so 19-digit ids stay exact.
-        inferred = self.spark.read.parquet(self.path(name)).schema
-        fields = [f if f.name != "run_uuid" else T.StructField("run_uuid", T.LongType()) for f in inferred.fields]
-        return self.spark.read.schema(T.StructType(fields)).parquet(self.path(name))
-
-    def _index(self, runs: DataFrame) -> DataFrame:
-        """Extend the run registry (ids of clean rows are keyed by it)."""
-        ensure_checkpoint_dir(self.spark)
-        path = self.path(self.INDEX)
-        try:
-            registry = self.spark.read.parquet(path)
-        except Exception as exc:  # no registry before the first build
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            registry = None
-        fresh = clean.index_new_runs(runs, registry).checkpoint()
-        fresh.write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _recompute(self, raw: DataFrame) -> None:
-        """Write every derived dataset for the runs in ``raw``, stage by stage.
-
-        Each dataset is written, then read back (pruned to these runs) to
-        build the next one, so no stage is computed twice.
-        """
-        spec = self.spec
-        stage = clean.clean_stage(raw.select(*RAW_COLUMNS), spec)
-        runs = stage.unfilled.select("run_uuid").distinct().checkpoint()
-        index = self._index(runs)
-        _write_runs(clean.clean_by_run(stage.unfilled, spec, index), self.path("clean"), spec.segment_ms)
-        cleaned = self.read("clean").join(runs, "run_uuid", "left_semi")
-        pivot_clean = align.align_hold(align.pivot_channels(cleaned, spec), spec)
-        _write_runs(pivot_clean, self.path("pivot_clean"), spec.segment_ms)
-        aligned = self.read("pivot_clean").join(runs, "run_uuid", "left_semi")
-        runtime = summary.runtime_stats(cleaned)
-        dist = summary.total_distance(aligned, spec)
-        _write_runs(summary.run_summary(runtime, dist), self.path("run_summary"), spec.segment_ms)
+        """Current rows of the raw history, a stage table or ``run_summary``."""
+        return self.tables.read(name)
+
+    def _valid(self, raw: DataFrame) -> DataFrame:
+        return clean.accepted(clean.validate_readings(raw, self.spec))
+
+    def _build(self, raw: DataFrame, ids: DataFrame, write: Write) -> None:
+        """Store every derived dataset of the runs in ``raw``, each from those read back."""
+        unfilled = clean.clean_stage(raw.select(*RAW_COLUMNS), self.spec).unfilled
+        done = {"clean": write("clean", clean.clean_by_run(unfilled, self.spec, ids))}
+        stages = [*derived_stages(self.spec), Stage("run_summary", run_summary_stage, ("runtime_stats", "total_distance"))]
+        run_graph(stages, set(done), lambda s: done.__setitem__(s.name, write(s.name, s.build(done.__getitem__))))
 
     def build(self, readings: DataFrame) -> None:
-        """Full build of every dataset from a readings frame."""
-        raw = clean.enforce_schema(readings).distinct()
-        _write_runs(raw, self.path("raw"), self.spec.segment_ms)
-        self._recompute(self.read("raw"))
+        """Full build of every dataset from a readings frame, in place of all that is stored."""
+        self.tables.add(clean.enforce_schema(readings).select(*RAW_COLUMNS), self._valid, self._build, anew=True)
 
-    def refresh_runs(self, new_readings: DataFrame) -> DataFrame:
-        """Recompute the runs that received valid new readings; returns their summary.
+    def update(self, new_readings: DataFrame) -> DataFrame:
+        """Carry a delivery into every dataset; returns the runs (``run_uuid``) of its valid rows.
 
-        Every new row is kept in the raw history. The runs to recompute are
-        those of new rows that pass validation. The history of the runs that
-        got rows is merged with these, checkpointed to cut the lineage to the
-        files about to be replaced, and the partitions are overwritten.
+        Every new row is kept in the raw history, rejected ones too.
         """
-        ensure_checkpoint_dir(self.spark)
-        new = clean.enforce_schema(new_readings)
-        tagged = clean.validate_readings(new, self.spec)
-        changed = clean.accepted(tagged).select("run_uuid").distinct()
-        history = self.read("raw").join(new.select("run_uuid").distinct(), "run_uuid", "left_semi")
-        merged = history.select(*RAW_COLUMNS).unionByName(new.select(*RAW_COLUMNS))
-        merged = merged.distinct().checkpoint()
-        _write_runs(merged, self.path("raw"), self.spec.segment_ms)
-        self._recompute(merged.join(changed, "run_uuid", "left_semi"))
-        out = self.read("run_summary").join(changed, "run_uuid", "left_semi")
+        new = clean.enforce_schema(new_readings).select(*RAW_COLUMNS)
+        self.tables.add(new, self._valid, self._build)
+        return self._valid(new).select("run_uuid").distinct()
+
+    def refresh_runs(self, new_readings: DataFrame) -> DataFrame:
+        """Carry a delivery into every dataset; returns the run summary of the runs of its valid rows."""
+        out = self.tables.read("run_summary", self.update(new_readings))
         return out.select("run_uuid", "robot_id", "run_starttime", "run_endtime", "total_runtime_s", "distance")
+
+    def refresh_published(self, new_readings: DataFrame) -> DataFrame:
+        """Carry a delivery into every dataset; returns the size of each published one.
+
+        ``n_refreshed_rows`` counts the rows of runs that the delivery has valid rows of.
+        """
+        runs = self.update(new_readings).withColumn("refreshed", F.lit(1))
+        sizes = [
+            self.read(stage)
+            .select("run_uuid")
+            .join(runs, "run_uuid", "left")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count("refreshed").alias("n_refreshed_rows"))
+            .select(F.lit(name).alias("dataset"), "n_rows", "n_refreshed_rows")
+            for name, stage in PUBLISHED
+        ]
+        return reduce(DataFrame.unionByName, sizes)

@@ -62,23 +62,28 @@ class DatasetStore:
         ``tag`` (letters and digits) is recorded in the version name, so a
         caller can tell which job produced the current version.
         """
-        done = self.versions(name)
-        seq = int(done[-1].split("-")[0]) + 1 if done else 1
-        version = f"{seq:012d}-{uuid.uuid4().hex[:12]}" + (f"-{tag}" if tag else "")
+        version = self.next_version(name, tag)
         path = f"{self._dir(name)}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._commit(name, version)
+        self.commit(name, version)
         return path
 
+    def next_version(self, name: str, tag: str | None = None) -> str:
+        """A name for the version to write next; it sorts after all committed ones."""
+        done = self.versions(name)
+        seq = int(done[-1].split("-")[0]) + 1 if done else 1
+        return f"{seq:012d}-{uuid.uuid4().hex[:12]}" + (f"-{tag}" if tag else "")
+
     def create(self, name: str, schema) -> None:
         """Commit an empty version with ``schema`` unless the dataset exists."""
         if not self.exists(name):
             self.write(name, self.spark.createDataFrame([], schema))
 
-    def _commit(self, name: str, version: str) -> None:
+    def commit(self, name: str, version: str) -> None:
+        """Make a version current by writing its marker."""
         d = self._Path(f"{self._dir(name)}/{COMMITS}")
         self._fs.mkdirs(d)
         tmp = self._Path(d, f".{version}.tmp")

@@ -75,13 +75,39 @@ def test_incremental_refresh_leaves_other_runs_untouched(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
     store = RunStore(spark, root, SensorSpec(segment_ms=1000))
     store.build(readings(spark, rows))
-    before = {p: b for p, b in _files(root).items() if f"run_uuid={run_b}" in p}
+    before = _files(root)
+    rows_b = sorted(map(tuple, store.read("clean").filter(f"run_uuid = {run_b}").collect()))
     late = [(iso(1500), 7.0, f, 1, run_a, "encoder") for f in ("x", "y", "z")]
     changed = store.refresh_runs(readings(spark, late))
     assert {r["run_uuid"] for r in changed.collect()} == {run_a}
-    after = {p: b for p, b in _files(root).items() if f"run_uuid={run_b}" in p}
-    assert before and before == after
+    after = _files(root)
+    assert before and all(after[p] == content for p, content in before.items())
+    assert rows_b and sorted(map(tuple, store.read("clean").filter(f"run_uuid = {run_b}").collect())) == rows_b
     clean_a = store.read("clean").filter(f"run_uuid = {run_a}").count()
     assert clean_a == 12
     ids = [r["id"] for r in store.read("clean").select("id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_a_delivery_reaches_every_published_dataset(spark):
+    from cellmetry.plans.refresh import PUBLISHED, RunStore
+    from cellmetry.spec import SensorSpec
+    from tests.util import iso, readings
+
+    # Made-up runs: a late packet for run 1, a re-sent one for run 2, nothing for run 3.
+    def packet(run, ms):
+        axes = [("encoder", f) for f in ("x", "y", "z")] + [("load_cell", f) for f in ("fx", "fy", "fz")]
+        return [(iso(ms), float(run * ms), f, 1, run, sensor) for sensor, f in axes]
+
+    first = readings(spark, [row for run in (1, 2, 3) for ms in (0, 1000, 2500) for row in packet(run, ms)])
+    later = readings(spark, packet(1, 1500) + packet(2, 1000))
+    spec, root = SensorSpec(segment_ms=1000), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    refreshed, whole = RunStore(spark, f"{root}/refreshed", spec), RunStore(spark, f"{root}/whole", spec)
+    refreshed.build(first)
+    sizes = {r.dataset: (r.n_rows, r.n_refreshed_rows) for r in refreshed.refresh_published(later).collect()}
+    whole.build(first.unionByName(later))
+    assert sizes["load_cell_clean"] == (60, 42)
+    for _, stage in PUBLISHED:
+        got, want = (store.read(stage).drop("id") for store in (refreshed, whole))
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), stage
