@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,39 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
+CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+
+NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+
+DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+#: Digests of the long licences' canonical forms, with and without what follows their terms.
+LONG = Path(__file__).with_name("license_digests.csv")
+
+#: Lines that differ between copies of one licence: who holds the copyright, and the licence's title.
+LINES = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright\b(?!\s+(?:notices?|holders?|owners?|licen[cs]es?|laws?|statements?|interests?|and|or)\b)|\(c\)|©|all rights reserved)[^\n]*"
+    r"|(?:(?:the|new|modified|simplified|revised|zero|two|three|[023])[ -]+)*(?:clause[ -]+)?(?:mit|expat|isc|0?bsd)(?:[ -]+(?:[023]|two|three|zero)[ -]+clause)?[ -]+licen[cs]e"
+    r"(?:[ ,]*[(\[][a-z0-9 -]+[)\]])?[^\p{L}\p{N}\n]*)$"
+    r"|(?m)^[ \t]*(?:\(?(?:[0-9]{1,2}|[a-z])[.)]|[*-])[ \t]"
+)
+#: Where a licence names its holder, in canonical form.
+HOLDER = r"\b(neither the name|provided by|in no event shall)s? .{1,200}? (?:may be used|as is|be liable)\b"
+
 #: Licence texts and the notices by which a document names its licence.
 KNOWN = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -38,6 +73,8 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 granted, provided that the above copyright notice and this permission notice appear in all copies. """ + PERMISSION),
     ("0BSD", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted. """ + PERMISSION),
+    ("BSD-2-Clause", CONDITIONS + DISCLAIMER),
+    ("BSD-3-Clause", CONDITIONS + NAMES + DISCLAIMER),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
@@ -56,19 +93,26 @@ def same_spelling(text: Column) -> Column:
 
 
 def canonical_lines(text: Column) -> Column:
-    """The text's lines in lower case without punctuation; copyright lines are empty."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$", " ")
+    """The text's lines in lower case without punctuation or list marks; copyright and title lines are empty."""
+    text = F.regexp_replace(F.lower(text), LINES, " ")
     return same_spelling(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
 
 
 def whole(lines: Column) -> Column:
     """Digest of canonical lines as one text."""
-    return F.sha2(same_spelling(F.trim(F.regexp_replace(lines, r"[ \n]+", " "))), 256)
+    return F.sha2(F.regexp_replace(same_spelling(F.trim(F.regexp_replace(lines, r"[ \n]+", " "))), HOLDER, "$1"), 256)
+
+
+def digests(texts: DataFrame) -> DataFrame:
+    """license_id and digest of licences given by license_id and text."""
+    return texts.select("license_id", whole(canonical_lines(F.col("text"))).alias("digest"))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """license_id and digest of the built-in texts and notices."""
-    return spark.createDataFrame(KNOWN, "license_id string, text string").select("license_id", whole(canonical_lines(F.col("text"))).alias("digest")).distinct()
+    with LONG.open(newline="") as file:
+        long = spark.createDataFrame(list(csv.reader(file)), "license_id string, digest string")
+    return digests(spark.createDataFrame(KNOWN, "license_id string, text string")).union(long).distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:

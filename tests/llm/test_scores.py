@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 from cellmetry.llm import licenses, quality, toxicity
 from tests.llm.helpers import ODD, documents, prose
@@ -48,3 +49,17 @@ def test_licenses(spark):
     got = {(r.doc_id, r.license_id, r.whole, r.n_lines) for r in licenses.scan_licenses(documents(spark, rows)).collect()}
     assert got == {(1, "MIT", True, 0), (2, "MIT", False, 1), (4, "CC-BY-NC-4.0", True, 1)}
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_full_license_files(spark):
+    mit, bsd = licenses.KNOWN[0][1], dict(licenses.KNOWN)["BSD-3-Clause"]
+    named = bsd.replace("the copyright holder nor", "Example Works nor").replace("1. ", "* ").replace("above copyright", "above\n  copyright")
+    rows = [(1, f"The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n{mit}"), (2, "MIT License\n\n" + "\n".join(mit.split())), (3, f"BSD 3-Clause License\n\n(c) Somebody\n{named}")]
+    wanted = {(1, "MIT"), (2, "MIT"), (3, "BSD-3-Clause")}
+    texts = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    for k, (name, license_id) in enumerate(texts.items()):
+        if (path := Path("/usr/share/common-licenses", name)).exists():
+            rows.append((10 + k, path.read_text()))
+            wanted.add((10 + k, license_id))
+    got = {(r.doc_id, r.license_id) for r in licenses.scan_licenses(documents(spark, rows)).filter("whole").collect()}
+    assert got == wanted
