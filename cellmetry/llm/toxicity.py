@@ -3,7 +3,8 @@
 Writing `1d10t`, `s t u p i d` or `looooser` is taken as noise on a channel: each sign could
 stand for several letters, and a long run of a letter for one or two. A language model of
 letters, learned from the corpus's plain words, decides: the Viterbi algorithm finds the most
-likely word in the lattice of all readings. The restored words are then scored by how often
+likely word in the lattice of all readings. A gap between single signs is either nothing or the
+end of a word there. The restored words are then scored by how often
 they and their stems stood in toxic and in other documents.
 """
 
@@ -25,8 +26,8 @@ SIGNS = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou",
 }
-#: Single letters with the same gaps between them, at least four: a spaced-out word.
-SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_][^\W_]){3,}(?!\S)")
+#: Single letters or signs with gaps between them, at least four: spaced-out words.
+SPACED = re.compile(r"(?<![^\s\"'(\[])(?:[^\W_]|[@$!|+€*])(?:[ .\-_](?:[^\W_]|[@$!|+€*])){3,}(?=[.,;:!?\"')\]…]*(?:\s|$))")
 #: Marks around a word that are no part of it.
 MARKS = ".,;:!?\"'()[]{}<>«»¿¡#%&*$-_|…“”‘’/\\"
 RUN = re.compile(r"(.)\1{2,}")
@@ -56,24 +57,33 @@ class LetterModel:
         """Minus the logarithm of the letter's probability."""
         return -math.log((self.three[before + letter] + 0.1) / (self.two[before] + 5))
 
-    def restore(self, signs: str) -> str:
-        """The likeliest word that the signs can stand for."""
-        paths = {"^^": (0.0, "")}  # by the last two letters: cost, word so far
+    def restore(self, signs: str, gaps: bool = False) -> str:
+        """The likeliest word that the signs can stand for, or words if there are `gaps` between all signs."""
+        paths = {"^^": (0.0, "")}  # by the last two letters: cost, text so far
         for sign, many in runs(signs):
-            readings = {letter * n for letter in SIGNS.get(sign, sign) for n in ((1, 2) if many > 2 else (many,))}
+            readings = [x for letter in SIGNS.get(sign, sign) for x in spellings(letter, many, gaps)]
             new: dict[str, tuple[float, str]] = {}
             for last, (cost, word) in paths.items():
                 for reading in readings:
                     state, total = last, cost
                     for letter in reading:
-                        total += self.cost(state, letter)
-                        state = state[1] + letter
+                        total += self.cost(state, "$" if letter == " " else letter)
+                        state = "^^" if letter == " " else state[1] + letter
                     if state not in new or total < new[state][0]:
                         new[state] = (total, word + reading)
             paths = new
         return min((cost + self.cost(last, "$"), word) for last, (cost, word) in paths.items())[1]
 
 
+def spellings(letter: str, many: int, gaps: bool) -> list[str]:
+    """What a letter that stands there `many` times can mean; a space ends a word."""
+    out = [letter * n for n in ((1, 2) if many > 2 else (many,))]
+    if gaps:
+        out += [f"{letter} {letter}"] if many > 1 else []
+        out += [f"{x} " for x in out]
+    return out
+
+
 def runs(signs: str) -> Iterator[tuple[str, int]]:
     """Each sign with how often it stands there in a row."""
     start = 0
@@ -107,10 +117,12 @@ class Judge:
         return [*(word[:k] + "-" for k in range(STEMS[0], STEMS[1] + 1) if len(word) >= k), word] if len(word) > 2 else []
 
     def tokens(self, text: str) -> set[str]:
-        """Distinct tokens of a text, spaced-out words joined."""
+        """Distinct tokens of a text, and the words that were spaced out."""
         text = text.lower()
         out = set(text.split())
-        out.update(re.sub(r"[ .\-_]", "", x) for x in SPACED.findall(text))
+        for found in SPACED.findall(text):
+            if any(map(str.isalpha, found)):
+                out.update(self.letters.restore(found[::2], gaps=True).split())
         return out
 
     def learn(self, texts: list[str], labels: list[int]) -> Judge:

@@ -43,6 +43,13 @@ def test_toxicity_of_plain_and_disguised_words(spark):
     assert kept.columns == docs.columns and kept.filter("doc_id < 400").count() <= 270
 
 
+def test_words_spaced_out_beside_short_ones():
+    plain = "what a stupid idea you are a loser this is an old house and it is a good day to read a book".split()
+    judge = toxicity.Judge(toxicity.LetterModel(plain), 0.1)
+    for text, word in [("what a s t u p i d idea", "stupid"), ("you are a l o s e r.", "loser"), ("$ t u p ! d", "stupid"), ("s-t-u-p-i-d", "stupid")]:
+        assert word in judge.tokens(text)
+
+
 def test_licenses(spark):
     mit = dict(reversed(licenses.KNOWN[:1]))["MIT"]
     rows = [(1, f"Copyright (c) 2020 Somebody\n\n{mit.replace(' ', '  ').upper()}"), (2, "text\nReleased under the MIT Licence\nmore"), (3, f"{mit} and more"), (4, "© Somebody\nLicensed under CC BY-NC 4.0."), *((10 + k, x) for k, x in enumerate(ODD))]
