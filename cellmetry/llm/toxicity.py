@@ -37,7 +37,8 @@ STEMS = (4, 6)
 ROWS, LETTER_TEXTS = 4000, 1000
 #: Fewest documents that say anything about a stem, and how many usual documents weigh against them.
 DOUBT = 20
-#: Distinct words whose scores a process remembers at most, and the longest word that can be disguised.
+#: Distinct words whose scores a process remembers at most, and the longest word that can be disguised,
+#: where a sign repeated more often counts twice.
 MOST_WORDS, LONGEST_WORD = 300_000, 40
 
 
@@ -107,7 +108,7 @@ class Judge:
         if word.isalpha() and not RUN.search(word):
             return word
         word = token.rstrip(MARKS).lstrip(".,;:?\"'()[]{}<>«»¿¡#%&-_…“”‘’/\\")
-        if len(word) > LONGEST_WORD or not any(map(str.isalpha, word)):
+        if len(RUN.sub(r"\1\1", word)) > LONGEST_WORD or not any(map(str.isalpha, word)):
             return word
         return self.letters.restore(word)
 

@@ -48,6 +48,7 @@ def test_words_spaced_out_beside_short_ones():
     judge = toxicity.Judge(toxicity.LetterModel(plain), 0.1)
     for text, word in [("what a s t u p i d idea", "stupid"), ("you are a l o s e r.", "loser"), ("$ t u p ! d", "stupid"), ("s-t-u-p-i-d", "stupid")]:
         assert word in judge.tokens(text)
+    assert judge.plain("st" + "u" * 60 + "pid") == "stupid"
 
 
 def test_licenses(spark):
