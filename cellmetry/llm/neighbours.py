@@ -20,7 +20,7 @@ from cellmetry.llm.stored import stored
 
 #: Centroids for each half, vectors they are learned from at most, and rounds of learning.
 CENTROIDS, SAMPLE, ROUNDS = 16, 20_000, 10
-#: Share of all vectors that the visited cells hold at least. Lower it where vectors lie in clusters.
+#: Share of all vectors that the visited cells hold at least, though never fewer than are asked for. Lower it where vectors lie in clusters.
 SHARE = 0.7
 
 
@@ -80,7 +80,7 @@ def neighbours(table: DataFrame, queries: Column, vector: str = "embedding", mos
     counts = rows.groupBy("first", "second").agg(F.count("*").alias("n"), F.count_if("asked").alias("asked")).toPandas()  # a row for each cell
     held = np.zeros((len(books[0]), len(books[1])), np.int64)
     held[counts["first"], counts["second"]] = counts["n"]
-    enough, groups = share * held.sum(), max(1, -(-int(counts["asked"].sum()) // vectors.QUERIES))
+    enough, groups = max(share * held.sum(), most + 1), max(1, -(-int(counts["asked"].sum()) // vectors.QUERIES))
     parts = np.maximum(1, -(-held.sum(1) // vectors.ENTRIES))
     parts_of = F.element_at(F.array(*map(F.lit, parts.tolist())), F.col("first") + 1)
 

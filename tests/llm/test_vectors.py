@@ -44,6 +44,12 @@ def test_neighbours(table):
     assert [r.vec_id for r in everything] == best(points, 0, 5)
 
 
+def test_small_tables_give_all_that_is_asked_for(table):
+    points, frame = table
+    got = neighbours(frame.filter("vec_id < 24"), F.lit(True), most=20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in got] == [20] * 24
+
+
 def test_empty_tables(table):
     none = table[1].limit(0)
     assert exact_search(none, F.lit(True)).count() == 0
