@@ -1,7 +1,7 @@
 """The operators over the tables of a folder, with the parameters used in production.
 
-Each function takes the session and a folder that holds the Parquet tables `documents`, `labels`
-and `embeddings`. Tokenizer files are in the folder that the environment variable TOKENIZER_DIR
+Each function takes the session and a folder that holds the Parquet tables `documents`, `labels`,
+`embeddings` and `pages`. Tokenizer files are in the folder that the environment variable TOKENIZER_DIR
 names.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmetry.llm import bpe, exact_search, licenses, neighbours, packing, passages, quality, simhash, token_counts, toxicity
+from cellmetry.llm import bpe, exact_search, licenses, neighbours, packing, passages, quality, simhash, token_counts, toxicity, warc
 
 #: Tokens of a packed sequence.
 SEQUENCE = 2048
@@ -91,3 +91,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document."""
     docs = table(spark, root, "documents")
     return toxicity.score_toxicity(docs, toxicity.train(docs, table(spark, root, "labels")))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's record, as read back from the archives that it was written to."""
+    return warc.archived(table(spark, root, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
