@@ -196,6 +196,36 @@ def neighbours(
     return out.select(*d.columns, *extra)
 
 
+def beside(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str], segment_ms: int) -> DataFrame:
+    """Attach, per column, the nearest non-null values strictly before and after each row.
+
+    Adds ``_before_<c>`` and ``_after_<c>``, null where there is none in the
+    key. ``ts`` must be unique within ``keys``.
+    """
+    keys, part = list(keys), [*keys, SEG]
+    d = with_segment(df, ts, segment_ms)
+    seen = {c: F.when(F.col(c).isNotNull(), F.col(ts)) for c in cols}
+    ends = [F.min_by(c, seen[c]).alias(f"_sf_{c}") for c in cols] + [F.max_by(c, seen[c]).alias(f"_sl_{c}") for c in cols]
+    ordered = Window.partitionBy(*keys).orderBy(SEG)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    carry = d.groupBy(*part).agg(*ends).select(
+        *part,
+        *[F.last(f"_sl_{c}", True).over(earlier).alias(f"_cb_{c}") for c in cols],
+        *[_lead_non_null(f"_sf_{c}").over(ordered).alias(f"_ca_{c}") for c in cols],
+    )
+    w = Window.partitionBy(*part).orderBy(ts)
+    local = d.select(
+        *d.columns,
+        *[F.last(c, True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_lb_{c}") for c in cols],
+        *[_lead_non_null(c).over(w).alias(f"_la_{c}") for c in cols],
+    )
+    return _carry_join(local, carry, part).select(
+        *d.columns,
+        *[F.coalesce(f"_lb_{c}", f"_cb_{c}").alias(f"_before_{c}") for c in cols],
+        *[F.coalesce(f"_la_{c}", f"_ca_{c}").alias(f"_after_{c}") for c in cols],
+    )
+
+
 def previous_rows(
     df: DataFrame,
     keys: Sequence[str],
