@@ -110,8 +110,8 @@ def spelling_variants(docs: DataFrame, letters: int = 6, least: int = 5, ratio:
     the forms ends; the word itself without a form), n, n_near (number of near words) and form_n.
     """
     words = stored(word_counts(docs).filter((F.length("word") >= letters) & (F.col("n") >= least)))
-    # So many symbols that the shortest words have about one reduced form each.
-    symbols = min(max(4, round(words.count() ** (1 / letters)) + 2), 26)
+    # So many symbols that the shortest words have about one reduced form each, and no more edits than that takes.
+    symbols = min(max(4, int(words.count() ** (1 / letters))), 26)
     near = near_words(words, symbols).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     most = -F.col("best.col1")
     close = most >= ratio * F.col("n")
