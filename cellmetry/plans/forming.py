@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellmetry.operators import clean, forming
+from cellmetry.operators import clean, expected_force, forming
 from cellmetry.plans.pipeline import Pipeline, read_table_at
 from cellmetry.sources.store import DatasetStore, new_workspace
 from cellmetry.spec import SensorSpec
@@ -51,3 +52,13 @@ def part_deviation(spark: SparkSession, root: str) -> DataFrame:
     """Distance of each trial part's force curve from the typical curve of its program."""
     ticks, _ = stored_ticks(spark, root, "trial_readings")
     return forming.part_deviation(ticks, forming.run_phases(ticks), read_table_at(spark, root, "trial_parts"))
+
+
+def expected_force_model(spark: SparkSession, root: str) -> DataFrame:
+    """Force that a model expects from the tool's motion, for every fourth part; it learns from all others."""
+    ticks, spec = stored_ticks(spark, root, "trial_readings")
+    rows = expected_force.motion(forming.tool_path(ticks, spec))
+    store = DatasetStore(spark, new_workspace(spark, "expected-force"))
+    held_out = F.col("run_uuid") % 4 == 0
+    expected_force.train(rows.filter(~held_out), store)
+    return expected_force.predict(rows.filter(held_out), store)
