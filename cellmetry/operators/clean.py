@@ -211,6 +211,18 @@ def add_row_id(df: DataFrame, key_cols: Sequence[str], bucket_bits: int = 22, ou
     return d.select(rid.alias(out), *cols)
 
 
+def ids_after(df: DataFrame, stored: DataFrame, id_bits: int = 40) -> DataFrame:
+    """Move the ids of :func:`add_row_id` behind those of a stored table, so that none occurs twice.
+
+    Ids count up within a hash bucket; the rows go on from the highest id stored in
+    theirs. Only the stored ids are read.
+    """
+    bucket = F.shiftright("id", id_bits)
+    taken = stored.groupBy(bucket.alias("_idb")).agg((F.max("id") - F.shiftleft(F.max(bucket), id_bits) + 1).alias("_used"))
+    moved = (F.col("id") + F.coalesce("_used", F.lit(0))).alias("id")
+    return df.withColumn("_idb", bucket).join(taken, "_idb", "left").select(moved, *[c for c in df.columns if c != "id"])
+
+
 def run_row_id(df: DataFrame, ids: DataFrame, order_cols: Sequence[str], segment_ms: int, out: str = "id") -> DataFrame:
     """Ids from each run's own range: the range's first id plus the row's position in the run.
 

@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmetry.functions.labels import whole_text_to_bigint
+from cellmetry.functions.numeric import double_to_bigint
 from cellmetry.operators import align, clean, features, quality, summary
 from cellmetry.plans.pipeline import Pipeline, read_table_at, table_path
 from cellmetry.plans.refresh import RunStore
 from cellmetry.sources import readings as rsrc
 from cellmetry.sources.store import DatasetStore, new_workspace
 from cellmetry.operators.scan import SEG
-from cellmetry.spec import RAW_TABLE_SCHEMA, READING_KEY
+from cellmetry.spec import CLEAN_SCHEMA, RAW_TABLE_SCHEMA, READING_KEY
 
 
 def _store(spark: SparkSession, purpose: str) -> DatasetStore:
@@ -104,15 +106,11 @@ def validate_readings(spark: SparkSession, root: str) -> DataFrame:
 def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     """The clean table, written by full overwrite and read back.
 
-    Headers are lower-cased and compared with the declared schema; a
+    Headers are lower-cased and columns cast to the declared schema; a
     missing key column stops the job. Rejected rows go to a quarantine
     table.
     """
     readings = clean.normalize_headers(read_readings(spark, root))
-    diffs = clean.check_schema(spark, readings, RAW_TABLE_SCHEMA)
-    missing = [r["column"] for r in diffs.filter("actual IS NULL AND column IN ('run_uuid', 'robot_id')").collect()]
-    if missing:
-        raise ValueError(f"readings lack key columns {missing}")
     p = Pipeline(spark, root, raw=clean.enforce_schema(readings))
     store = _store(spark, "clean")
     store.write("load_cell_quarantine", clean.rejected(p.tagged))
@@ -167,12 +165,13 @@ def mask_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
     return quality.mask_outliers(Pipeline(spark, root).unfilled, exact=False)
 
 
-def ingest_legacy_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Old export brought into the clean schema and appended to a clean table."""
-    legacy = _legacy(spark, root)
-    from cellmetry.functions.labels import whole_text_to_bigint
-    from cellmetry.functions.numeric import double_to_bigint
+def append_legacy(spark: SparkSession, root: str, store: DatasetStore) -> DataFrame:
+    """Append the old export's clean rows to the store's clean table, and its rejects to the quarantine.
 
+    Returns the rows appended. They are cleaned among themselves, and their ids
+    occur nowhere else in the table.
+    """
+    legacy = _legacy(spark, root)
     raw = legacy.select(
         "time",
         F.col("value").cast("double").alias("value"),
@@ -182,10 +181,22 @@ def ingest_legacy_readings(spark: SparkSession, root: str) -> DataFrame:
         "sensor_type",
     )
     p = Pipeline(spark, root, raw=raw)
-    store = _store(spark, "legacy")
-    store.write("load_cell_quarantine", clean.rejected(p.tagged))
-    store.write("load_cell_clean_legacy", p.clean)
-    return store.read("load_cell_clean_legacy")
+    store.create("load_cell_clean", CLEAN_SCHEMA)
+    store.append("load_cell_quarantine", clean.rejected(p.tagged))
+    return store.append("load_cell_clean", clean.ids_after(p.clean, store.read("load_cell_clean")))
+
+
+def ingest_legacy_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Old export brought into the clean schema and appended to a clean table, here a new one."""
+    return append_legacy(spark, root, _store(spark, "legacy"))
+
+
+def append_to_clean_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored clean table after the old export was appended to it."""
+    store = _store(spark, "clean")
+    store.write("load_cell_clean", Pipeline(spark, root).clean)
+    append_legacy(spark, root, store)
+    return store.read("load_cell_clean")
 
 
 def merge_reading_updates(spark: SparkSession, root: str) -> DataFrame:

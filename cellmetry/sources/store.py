@@ -7,7 +7,9 @@ own directory and only then adds a commit marker naming it. Readers resolve
 the newest committed version, so a dataset is always either its complete
 previous version or its complete new one, and a failure mid-write leaves
 the previous version in place. Markers are tiny files written once and
-never changed, which object stores and HDFS both create atomically.
+never changed, which object stores and HDFS both create atomically. A marker
+lists the directories that make up its version, so appending writes only the new
+rows. One job at a time may write a dataset.
 
 Old versions are left in place; pruning them is a retention decision for
 the operator of the store.
@@ -71,6 +73,28 @@ class DatasetStore:
         self.commit(name, version)
         return path
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a dataset (a new one, if need be) with a single commit; returns them read back.
+
+        Stored files stay as they are, and a stop before the commit leaves the dataset as it was.
+        """
+        version, stored = self.next_version(name), self.parts(name)
+        path = f"{self._dir(name)}/{version}"
+        df.write.mode("errorifexists").parquet(path)
+        self.commit(name, version, [*stored, version])
+        return self.spark.read.parquet(path)
+
+    def parts(self, name: str) -> list[str]:
+        """Directories that make up the newest committed version, oldest first."""
+        done = self.versions(name)
+        if not done:
+            return []
+        marker = self._fs.open(self._Path(f"{self._dir(name)}/{COMMITS}/{done[-1]}"))
+        try:
+            return bytes(marker.readAllBytes()).decode().splitlines()
+        finally:
+            marker.close()
+
     def next_version(self, name: str, tag: str | None = None) -> str:
         """A name for the version to write next; it sorts after all committed ones."""
         done = self.versions(name)
@@ -82,48 +106,52 @@ class DatasetStore:
         if not self.exists(name):
             self.write(name, self.spark.createDataFrame([], schema))
 
-    def commit(self, name: str, version: str) -> None:
-        """Make a version current by writing its marker."""
+    def commit(self, name: str, version: str, parts: list[str] | None = None) -> None:
+        """Make a version current by writing its marker; it consists of ``parts``, or of its own directory."""
         d = self._Path(f"{self._dir(name)}/{COMMITS}")
         self._fs.mkdirs(d)
         tmp = self._Path(d, f".{version}.tmp")
         out = self._fs.create(tmp, True)
-        out.write(bytearray(version.encode()))
+        out.write(bytearray("\n".join(parts or [version]).encode()))
         out.close()
         if not self._fs.rename(tmp, self._Path(d, version)):
             raise OSError(f"could not commit {name} version {version}")
 
     def read(self, name: str, columns: list[str] | None = None, schema=None) -> DataFrame:
         """The newest committed version, whole or projected."""
-        path = self.current(name)
-        if path is None:
+        paths = [f"{self._dir(name)}/{part}" for part in self.parts(name)]
+        if not paths:
             raise FileNotFoundError(f"dataset {name!r} has no committed version under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(path)
+        df = reader.parquet(*paths)
         return df.select(*columns) if columns else df
 
 
-def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """A fresh directory for a job's outputs under the cluster's shared folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that driver and executors share: ``spark.checkpoint.dir`` or the context's checkpoint directory.
 
-    The shared folder is ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory); without one, the SQL warehouse directory is used.
+    A local session without one takes the SQL warehouse. On a cluster that may be
+    a disk that only one machine sees, so there it is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/cellmetry/{purpose}-{uuid.uuid4().hex[:16]}"
+    return base.rstrip("/")
+
+
+def new_workspace(spark: SparkSession, purpose: str) -> str:
+    """A fresh directory for a job's outputs in the shared folder."""
+    return f"{shared_folder(spark)}/cellmetry/{purpose}-{uuid.uuid4().hex[:16]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable, shared directory."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    spark.sparkContext.setCheckpointDir(f"{base.rstrip('/')}/cellmetry-checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/cellmetry-checkpoints")
     return spark.sparkContext.getCheckpointDir()
 
 
