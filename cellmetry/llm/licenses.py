@@ -50,7 +50,7 @@ LONG = Path(__file__).with_name("license_digests.csv")
 #: Lines that differ between copies of one licence: who holds the copyright, and the licence's title.
 LINES = (
     r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright\b(?!\s+(?:notices?|holders?|owners?|licen[cs]es?|laws?|statements?|interests?|and|or)\b)|\(c\)|©|all rights reserved)[^\n]*"
-    r"|(?:(?:the|new|modified|simplified|revised|zero|two|three|[023])[ -]+)*(?:clause[ -]+)?(?:mit|expat|isc|0?bsd)(?:[ -]+(?:[023]|two|three|zero)[ -]+clause)?[ -]+licen[cs]e"
+    r"|(?:(?:the|new|modified|simplified|revised|zero|two|three|[023])[ -]+)*+(?:clause[ -]+)?(?:mit|expat|isc|0?bsd)(?:[ -]+(?:[023]|two|three|zero)[ -]+clause)?[ -]+licen[cs]e"
     r"(?:[ ,]*[(\[][a-z0-9 -]+[)\]])?[^\p{L}\p{N}\n]*)$"
     r"|(?m)^[ \t]*(?:\(?(?:[0-9]{1,2}|[a-z])[.)]|[*-])[ \t]"
 )

@@ -64,10 +64,22 @@ def test_full_license_files(spark):
     named = bsd.replace("the copyright holder nor", "Example Works nor").replace("1. ", "* ").replace("above copyright", "above\n  copyright")
     rows = [(1, f"The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n{mit}"), (2, "MIT License\n\n" + "\n".join(mit.split())), (3, f"BSD 3-Clause License\n\n(c) Somebody\n{named}")]
     wanted = {(1, "MIT"), (2, "MIT"), (3, "BSD-3-Clause")}
-    texts = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    texts = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
     for k, (name, license_id) in enumerate(texts.items()):
         if (path := Path("/usr/share/common-licenses", name)).exists():
             rows.append((10 + k, path.read_text()))
             wanted.add((10 + k, license_id))
     got = {(r.doc_id, r.license_id) for r in licenses.scan_licenses(documents(spark, rows)).filter("whole").collect()}
     assert got == wanted
+
+
+def test_licenses_beside_endless_lines(spark):
+    long = ["0 ", "the ", "3-clause ", "copyright ", "- "]
+    rows = [(k, f"{x * 1_000_000}\nLicensed under the MIT License.") for k, x in enumerate(long)]
+    got = licenses.scan_licenses(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license_id) for r in got) == [(k, "MIT") for k in range(len(long))]
+
+
+def test_each_license_has_one_id(spark):
+    ids = {r.license_id for r in licenses.known_licenses(spark).collect()}
+    assert not {x.removesuffix("-only") for x in ids if x.endswith("-only")} & ids
