@@ -41,18 +41,21 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*lowered)
 
 
+def schema_differences(df: DataFrame, expected: T.StructType = RAW_TABLE_SCHEMA) -> list[tuple[str, str | None, str | None, bool]]:
+    """``(column, expected type, actual type, ok)`` of every column that is expected or present."""
+    exp = {f.name: f.dataType.simpleString() for f in expected.fields}
+    act = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    names = [f.name for f in expected.fields] + [n for n in act if n not in exp]
+    return [(n, exp.get(n), act.get(n), n in exp and n in act and exp[n] == act[n]) for n in names]
+
+
 def check_schema(spark: SparkSession, df: DataFrame, expected: T.StructType = RAW_TABLE_SCHEMA) -> DataFrame:
     """Compare a frame's columns with an expected schema, one row per name.
 
     ``expected`` and ``actual`` are simple type names (null when the column
     is not expected or absent); ``ok`` holds when both exist and agree.
     """
-    exp = {f.name: f.dataType.simpleString() for f in expected.fields}
-    act = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    names = [f.name for f in expected.fields] + [n for n in act if n not in exp]
-    rows = [(n, exp.get(n), act.get(n), n in exp and n in act and exp[n] == act[n]) for n in names]
-    schema = "column string, expected string, actual string, ok boolean"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(schema_differences(df, expected), "column string, expected string, actual string, ok boolean")
 
 
 def _cast_to(c: F.Column, source: T.DataType, target: T.DataType) -> F.Column:

@@ -106,11 +106,14 @@ def validate_readings(spark: SparkSession, root: str) -> DataFrame:
 def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     """The clean table, written by full overwrite and read back.
 
-    Headers are lower-cased and columns cast to the declared schema; a
+    Headers are lower-cased and compared with the declared schema; a
     missing key column stops the job. Rejected rows go to a quarantine
     table.
     """
     readings = clean.normalize_headers(read_readings(spark, root))
+    missing = [name for name, _, actual, _ in clean.schema_differences(readings) if actual is None and name in clean.KEY_COLUMNS]
+    if missing:
+        raise ValueError(f"readings lack key columns {missing}")
     p = Pipeline(spark, root, raw=clean.enforce_schema(readings))
     store = _store(spark, "clean")
     store.write("load_cell_quarantine", clean.rejected(p.tagged))
