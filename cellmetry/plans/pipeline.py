@@ -156,4 +156,5 @@ class Pipeline:
 
     @cached_property
     def run_summary(self) -> DataFrame:
-        return summary.run_summary(self.runtime, self.distance)
+        # The distances need the deduplicated readings anyway, so the raw ones are parsed once.
+        return summary.run_summary(summary.runtime_stats(self.unfilled), self.distance)

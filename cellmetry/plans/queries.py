@@ -207,11 +207,12 @@ def merge_reading_updates(spark: SparkSession, root: str) -> DataFrame:
     spec = Pipeline(spark, root).spec
     base = clean.accepted(clean.validate_readings(rsrc.read_raw(spark, table_path(root, "readings")), spec))
     updates = clean.validate_readings(read_table_at(spark, root, "reading_updates"), spec, carry=["ingested_at"])
-    merged = quality.merge_reading_updates(base, clean.accepted(updates))
     store = _store(spark, "merge")
-    store.write("load_cell_quarantine_updates", clean.rejected(updates))
-    store.write("load_cell_clean_merged", merged)
-    return store.read("load_cell_clean_merged")
+    store.write("load_cell_quarantine", clean.rejected(updates))
+    none = updates.limit(0)
+    store.write("load_cell_clean", quality.merge_reading_updates(base, none))
+    store.write("load_cell_clean", quality.merge_reading_updates(store.read("load_cell_clean"), clean.accepted(updates)))
+    return store.read("load_cell_clean")
 
 
 # ---- alignment -----------------------------------------------------------
@@ -500,20 +501,8 @@ def publish_datasets(spark: SparkSession, root: str) -> DataFrame:
     """The eight stage outputs published under a fresh output root."""
     from cellmetry.plans import refresh
 
-    p = Pipeline(spark, root)
-    spec = p.spec
-    datasets = {
-        "load_cell_clean": p.clean,
-        "load_cell_pivot_clean": p.pivot_clean,
-        "load_cell_additional_features": p.features,
-        "load_cell_runtime_stats": p.runtime,
-        "load_cell_total_distance": p.distance,
-        "load_cell_total_velocity": features.total_velocity(p.features, spec),
-        "load_cell_total_acceleration": features.total_acceleration(p.features, spec),
-        "load_cell_total_force": features.total_force(p.pivot_clean, spec),
-    }
     published = DatasetStore(spark, new_workspace(spark, "published"))
-    return refresh.publish_datasets(datasets, published, input_root=root)
+    return refresh.publish_datasets(refresh.stage_datasets(Pipeline(spark, root)), published, input_root=root)
 
 
 def _stored_runs(spark: SparkSession, root: str) -> RunStore:
@@ -529,4 +518,9 @@ def refresh_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_published_runs(spark: SparkSession, root: str) -> DataFrame:
     """A later delivery carried into all eight published datasets; rows of each, and of the runs it touched."""
-    return _stored_runs(spark, root).refresh_published(read_table_at(spark, root, "reading_updates"))
+    from cellmetry.plans import refresh
+
+    p = Pipeline(spark, root)
+    published = DatasetStore(spark, new_workspace(spark, "published"))
+    refresh.publish_datasets(refresh.stage_datasets(p), published, input_root=root)
+    return refresh.refresh_published(spark, published, read_readings(spark, root), read_table_at(spark, root, "reading_updates"), p.spec)

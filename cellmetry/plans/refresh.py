@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmetry.operators import align, clean, features, summary
+from cellmetry.plans.pipeline import Pipeline
 from cellmetry.sources.readings import load_raw_readings, read_readings
 from cellmetry.sources.runtables import RunTables, Write
 from cellmetry.sources.store import DatasetStore, ensure_checkpoint_dir, is_inside
@@ -178,7 +179,7 @@ def publish_datasets(
     todo = [(name, df) for name, df in items if tag is None or published.current_tag(name) != tag]
     # Datasets are independent: write them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        for job in [pool.submit(published.write, name, df, None, tag) for name, df in todo]:
+        for job in [pool.submit(published.replace_runs, name, df, None, tag) for name, df in todo]:
             job.result()
     parts = []
     for name, _ in items:
@@ -216,6 +217,51 @@ def daily_refresh(
     return manifest.select("dataset", "n_rows")
 
 
+def stage_datasets(p: Pipeline) -> dict[str, DataFrame]:
+    """The eight published datasets of a pipeline's readings."""
+    return {
+        "load_cell_clean": p.clean,
+        "load_cell_pivot_clean": p.pivot_clean,
+        "load_cell_additional_features": p.features,
+        "load_cell_runtime_stats": p.runtime,
+        "load_cell_total_distance": p.distance,
+        "load_cell_total_velocity": features.total_velocity(p.features, p.spec),
+        "load_cell_total_acceleration": features.total_acceleration(p.features, p.spec),
+        "load_cell_total_force": features.total_force(p.pivot_clean, p.spec),
+    }
+
+
+def refresh_published(spark: SparkSession, published: DatasetStore, readings: DataFrame, updates: DataFrame, spec: SensorSpec) -> DataFrame:
+    """Carry a delivery into the eight published datasets; returns the size of each.
+
+    Only runs of which ``updates`` has valid rows are computed, each from all of
+    its rows in both frames, and only the parts of a dataset that hold them are written
+    anew. Each dataset changes with one commit, so readers see its old or its new
+    version. After a stop, or a finished refresh, running it again gives the same rows and
+    ids. ``n_refreshed_rows`` counts the rows of the runs computed.
+    """
+    new = clean.enforce_schema(updates).select(*RAW_COLUMNS)
+    ensure_checkpoint_dir(spark)
+    runs = clean.accepted(clean.validate_readings(new, spec)).select("run_uuid").distinct().checkpoint()
+    history = clean.enforce_schema(readings).select(*RAW_COLUMNS).unionByName(new).join(runs, "run_uuid", "left_semi")
+    datasets = stage_datasets(Pipeline(spark, "", spec=spec, raw=history))
+    others = published.read("load_cell_clean").join(runs, "run_uuid", "left_anti")
+    datasets["load_cell_clean"] = clean.ids_after(datasets["load_cell_clean"], others)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for job in [pool.submit(published.replace_runs, name, df, runs) for name, df in datasets.items()]:
+            job.result()
+    marked = runs.withColumn("refreshed", F.lit(1))
+    sizes = [
+        published.read(name)
+        .select("run_uuid")
+        .join(marked, "run_uuid", "left")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count("refreshed").alias("n_refreshed_rows"))
+        .select(F.lit(name).alias("dataset"), "n_rows", "n_refreshed_rows")
+        for name in datasets
+    ]
+    return reduce(DataFrame.unionByName, sizes)
+
+
 def run_summary_stage(t: Callable[[str], DataFrame]) -> DataFrame:
     return summary.run_summary(t("runtime_stats"), t("total_distance"))
 
@@ -262,19 +308,3 @@ class RunStore:
         """Carry a delivery into every dataset; returns the run summary of the runs of its valid rows."""
         out = self.tables.read("run_summary", self.update(new_readings))
         return out.select("run_uuid", "robot_id", "run_starttime", "run_endtime", "total_runtime_s", "distance")
-
-    def refresh_published(self, new_readings: DataFrame) -> DataFrame:
-        """Carry a delivery into every dataset; returns the size of each published one.
-
-        ``n_refreshed_rows`` counts the rows of runs that the delivery has valid rows of.
-        """
-        runs = self.update(new_readings).withColumn("refreshed", F.lit(1))
-        sizes = [
-            self.read(stage)
-            .select("run_uuid")
-            .join(runs, "run_uuid", "left")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count("refreshed").alias("n_refreshed_rows"))
-            .select(F.lit(name).alias("dataset"), "n_rows", "n_refreshed_rows")
-            for name, stage in PUBLISHED
-        ]
-        return reduce(DataFrame.unionByName, sizes)

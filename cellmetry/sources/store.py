@@ -20,8 +20,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+BUCKET, BUCKETS = "run_bucket", 256
 
 
 class DatasetStore:
@@ -84,6 +86,32 @@ class DatasetStore:
         self.commit(name, version, [*stored, version])
         return self.spark.read.parquet(path)
 
+    def replace_runs(self, name: str, rows: DataFrame, runs: DataFrame | None = None, tag: str | None = None) -> None:
+        """Put ``rows`` in place of all that is stored of ``runs``, or of everything if None, with a single commit.
+
+        Rows lie in directories by a hash of their run. Only those of the given
+        runs (a frame with ``run_uuid``) are read and written anew; the new version
+        names the others where they are. A dataset must always be written this way.
+        """
+        bucket = F.pmod(F.xxhash64("run_uuid"), F.lit(BUCKETS)).cast("int")
+        version, untouched = self.next_version(name, tag), []
+        if runs is not None:
+            touched = {f"{BUCKET}={r[0]}" for r in runs.select(bucket).distinct().collect()}
+            stored = self.parts(name)
+            old = [part for part in stored if part.rsplit("/", 1)[-1] in touched]
+            untouched = [part for part in stored if part not in old]
+            if old:
+                kept = self.spark.read.parquet(*[f"{self._dir(name)}/{part}" for part in old])
+                rows = kept.join(runs.select("run_uuid").distinct(), "run_uuid", "left_anti").select(*kept.columns).unionByName(rows)
+        path = f"{self._dir(name)}/{version}"
+        rows.limit(0).write.parquet(f"{path}/{BUCKET}=none")  # keeps the columns if there are no rows
+        # Rebalancing splits the bucket of a long run and joins small ones.
+        placed = rows.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET))
+        placed.write.mode("append").partitionBy(BUCKET).parquet(path)
+        found = [s.getPath().getName() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory()]
+        none = f"{BUCKET}=none"
+        self.commit(name, version, [*[p for p in untouched if not p.endswith(none)], *[f"{version}/{x}" for x in sorted(found)]])
+
     def parts(self, name: str) -> list[str]:
         """Directories that make up the newest committed version, oldest first."""
         done = self.versions(name)

@@ -90,7 +90,8 @@ def test_incremental_refresh_leaves_other_runs_untouched(spark):
 
 
 def test_a_delivery_reaches_every_published_dataset(spark):
-    from cellmetry.plans.refresh import PUBLISHED, RunStore
+    from cellmetry.plans import refresh
+    from cellmetry.plans.pipeline import Pipeline
     from cellmetry.spec import SensorSpec
     from tests.util import iso, readings
 
@@ -102,12 +103,19 @@ def test_a_delivery_reaches_every_published_dataset(spark):
     first = readings(spark, [row for run in (1, 2, 3) for ms in (0, 1000, 2500) for row in packet(run, ms)])
     later = readings(spark, packet(1, 1500) + packet(2, 1000))
     spec, root = SensorSpec(segment_ms=1000), tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    refreshed, whole = RunStore(spark, f"{root}/refreshed", spec), RunStore(spark, f"{root}/whole", spec)
-    refreshed.build(first)
-    sizes = {r.dataset: (r.n_rows, r.n_refreshed_rows) for r in refreshed.refresh_published(later).collect()}
-    whole.build(first.unionByName(later))
+    refreshed, whole = DatasetStore(spark, f"{root}/refreshed"), DatasetStore(spark, f"{root}/whole")
+    refresh.publish_datasets(refresh.stage_datasets(Pipeline(spark, "", spec=spec, raw=first)), refreshed)
+    other = sorted(refreshed.read("load_cell_clean").filter("run_uuid = 3").collect())
+    before = _files(f"{root}/refreshed")
+    sizes = {r.dataset: (r.n_rows, r.n_refreshed_rows) for r in refresh.refresh_published(spark, refreshed, first, later, spec).collect()}
     assert sizes["load_cell_clean"] == (60, 42)
-    for _, stage in PUBLISHED:
-        got, want = (store.read(stage).drop("id") for store in (refreshed, whole))
+    assert all(_files(f"{root}/refreshed")[p] == content for p, content in before.items())
+    refresh.publish_datasets(refresh.stage_datasets(Pipeline(spark, "", spec=spec, raw=first.unionByName(later))), whole)
+    for name, _ in refresh.PUBLISHED:
+        got, want = (store.read(name).drop("id") for store in (refreshed, whole))
         assert got.columns == want.columns
-        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), stage
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
+    done = sorted(refreshed.read("load_cell_clean").collect())
+    assert [r for r in done if r.run_uuid == 3] == other and len({r.id for r in done}) == 60
+    refresh.refresh_published(spark, refreshed, first, later, spec)
+    assert sorted(refreshed.read("load_cell_clean").collect()) == done
