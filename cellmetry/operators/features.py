@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmetry.functions.numeric import magnitude
-from cellmetry.operators.scan import SEG, previous_rows
+from cellmetry.operators.scan import SEG, _carry_join, previous_rows
 from cellmetry.spec import SensorSpec
 
 KEYS = ["run_uuid"]
@@ -100,6 +100,29 @@ def step_distance(wide: DataFrame, spec: SensorSpec) -> DataFrame:
     )
 
 
+def distance_names(spec: SensorSpec) -> dict[int, str]:
+    """Column of each robot's distance so far."""
+    return {r: f"distance_{r}" for r in spec.robots_with("position")}
+
+
+def distance_so_far(wide: DataFrame, spec: SensorSpec) -> DataFrame:
+    """The frame plus ``distance_<robot>``, the mm that its tool has travelled in the run up to each row.
+
+    Null while no step is defined. Each time segment sums up its own steps and adds
+    those of the segments before it.
+    """
+    names, part = distance_names(spec), [*KEYS, SEG]
+    h = _with_history(wide, spec, _positions(wide, spec), depth=1)
+    steps = h.select(*wide.columns, *[c for c in [SEG] if c not in wide.columns], *[_step(*spec.vector(r, "position")).alias(n) for r, n in names.items()])
+    before = Window.partitionBy(*KEYS).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry = steps.groupBy(*part).agg(*[F.sum(n).alias(n) for n in names.values()])
+    carry = carry.select(*part, *[F.sum(n).over(before).alias(f"_before_{n}") for n in names.values()])
+    so_far = Window.partitionBy(*part).orderBy(TS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = steps.select(*[c for c in steps.columns if c not in names.values()], *[F.sum(n).over(so_far).alias(n) for n in names.values()])
+    total = [F.coalesce(F.col(f"_before_{n}") + F.col(n), f"_before_{n}", n).alias(n) for n in names.values()]
+    return _carry_join(local, carry, part).select(*wide.columns, *total)
+
+
 def positional_features(wide: DataFrame, spec: SensorSpec, keep_segment: bool = False) -> DataFrame:
     """The aligned frame plus per-axis velocities and accelerations."""
     pos = _positions(wide, spec)

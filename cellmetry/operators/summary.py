@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from cellmetry.functions.labels import channel_name, robot_from_label
 from cellmetry.operators.features import _narrow, _p1, _step, _with_history
 from cellmetry.operators.quantile import discrete_median
-from cellmetry.operators.scan import SEG, cluster_by_segment, previous_rows
+from cellmetry.operators.scan import SEG, cluster_by_segment, neighbours, previous_rows
 from cellmetry.spec import SensorSpec
 
+STREAM_KEY = ["run_uuid", "robot_id", "sensor_type"]
+DAY_MS = 86_400_000
+
 
 def _robot_rows(df: DataFrame, ids: list[str], per_robot: dict[int, dict[str, Column]]) -> DataFrame:
     """Explode per-robot columns into one row per robot (nulls kept)."""
@@ -273,14 +276,19 @@ def stream_health(unfilled: DataFrame, spec: SensorSpec) -> DataFrame:
     return out.select(*keys, "n_packets", "first_ts", "last_ts", "median_interval_ms", "max_gap_ms")
 
 
+def _nominal_interval(spec: SensorSpec) -> Column:
+    """Declared milliseconds between ticks of a row's sensor."""
+    known = [
+        F.when((F.col("robot_id") == robot) & (F.col("sensor_type") == sensor), F.lit(ms))
+        for (robot, sensor), ms in sorted(spec.sensor_intervals().items())
+    ]
+    return F.coalesce(*known)
+
+
 def sensor_gaps(unfilled: DataFrame, spec: SensorSpec, factor: int = 5) -> DataFrame:
     """Dropouts longer than ``factor`` times the sensor's nominal tick interval."""
     iv = _tick_intervals(unfilled, spec)
-    nominal = None
-    for (robot, sensor), ms in sorted(spec.sensor_intervals().items()):
-        hit = (F.col("robot_id") == robot) & (F.col("sensor_type") == sensor)
-        nominal = F.when(hit, F.lit(ms)) if nominal is None else nominal.when(hit, F.lit(ms))
-    gaps = iv.filter(F.col("interval_ms") > F.lit(factor) * nominal)
+    gaps = iv.filter(F.col("interval_ms") > F.lit(factor) * _nominal_interval(spec))
     return gaps.select(
         "run_uuid",
         "robot_id",
@@ -289,3 +297,83 @@ def sensor_gaps(unfilled: DataFrame, spec: SensorSpec, factor: int = 5) -> DataF
         F.col("ts").alias("gap_end"),
         F.col("interval_ms").alias("gap_ms"),
     )
+
+
+def gap_recovery(gaps: DataFrame, late: DataFrame, spec: SensorSpec, factor: int = 5) -> DataFrame:
+    """How much of each dropout a later delivery filled.
+
+    ``gaps`` are dropouts as of :func:`sensor_gaps`, ``late`` the accepted readings
+    of the delivery. ``longest_silence_ms`` is what remains of the gap between
+    late ticks; it is closed once that is no dropout any more.
+
+    A gap's start and the late ticks are one ordered stream, so each tick finds
+    its gap and the tick before it by a scan per time segment, not a range join.
+    """
+    starts = gaps.select(*STREAM_KEY, F.col("gap_start").alias("ts"), "gap_end")
+    ticks = late.select(*STREAM_KEY, "ts", F.lit(None).cast("long").alias("gap_end"))
+    rows = cluster_by_segment(starts.unionByName(ticks), STREAM_KEY, "ts", spec.segment_ms)
+    rows = rows.groupBy(*STREAM_KEY, SEG, "ts").agg(F.max("gap_end").alias("gap_end"))
+    rows = previous_rows(rows, STREAM_KEY, "ts", [], spec.segment_ms, depth=1)
+    gap = F.col("_prev_gap_end")
+    inside = neighbours(rows, STREAM_KEY, "ts", ["gap_end"], spec.segment_ms).filter(F.col("ts") < gap["v"])
+    is_late = F.col("ts") > gap["t"]
+    found = inside.groupBy(*STREAM_KEY, gap["t"].alias("gap_start"), gap["v"].alias("gap_end")).agg(
+        F.count(F.when(is_late, F.lit(1))).alias("n_late_ticks"),
+        F.max(F.when(is_late, F.col("ts") - _p1("ts"))).alias("longest"),
+        F.max("ts").alias("last"),
+    )
+    silence = F.greatest("longest", F.col("gap_end") - F.col("last"))
+    return found.select(
+        *STREAM_KEY,
+        "gap_start",
+        "gap_end",
+        (F.col("gap_end") - F.col("gap_start")).alias("gap_ms"),
+        "n_late_ticks",
+        silence.alias("longest_silence_ms"),
+        (silence <= F.lit(factor) * _nominal_interval(spec)).alias("is_closed"),
+    )
+
+
+def robot_utilization(runtime: DataFrame, spec: SensorSpec) -> DataFrame:
+    """Busy, overlapping and idle time of every declared robot per UTC day, in seconds.
+
+    ``runtime`` holds the first and last time of each run and robot. Runs are cut at
+    midnight. Within a day their starts and ends are summed up in order of time,
+    which tells how many runs a robot works on between any two of them. Days
+    without work, from the first run's to the last's, are listed too.
+    """
+    day = ["robot_id", "day"]
+
+    def day_of(ts: Column) -> Column:
+        return F.floor(ts / F.lit(DAY_MS))
+
+    def event(at: Column, change: int) -> Column:
+        return F.struct(at.cast("long").alias("at"), F.lit(change).alias("change"))
+
+    start, end = F.col("run_starttime"), F.col("run_endtime")
+    span = runtime.agg(F.min(start).alias("first"), F.max(end).alias("last"))
+    days = span.select(F.explode(F.sequence(day_of(F.col("first")), day_of(F.col("last")))).alias("day"))
+    days = days.select(F.explode(F.array(*[F.lit(r).cast("long") for r in spec.robots])).alias("robot_id"), "day")
+    edges = days.select(*day, F.explode(F.array(event(F.lit(0), 0), event(F.lit(DAY_MS), 0))).alias("e"))
+    worked = runtime.filter(start < end).select("robot_id", F.explode(F.sequence(day_of(start), day_of(end - 1))).alias("day"), start, end)
+    midnight = F.col("day") * DAY_MS
+    turns = F.array(event(F.greatest(start - midnight, F.lit(0)), 1), event(F.least(end - midnight, F.lit(DAY_MS)), -1))
+    events = edges.unionByName(worked.select(*day, F.explode(turns).alias("e"))).groupBy(*day, "e.at").agg(F.sum("e.change").alias("change"))
+
+    in_order = Window.partitionBy(*day).orderBy("at")
+    stretches = events.select(
+        *day,
+        (F.lead("at").over(in_order) - F.col("at")).alias("ms"),
+        F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("runs"),
+    )
+
+    def seconds(total: Column) -> Column:
+        return F.coalesce(total, F.lit(0)) / F.lit(1000.0)
+
+    per_day = stretches.groupBy(*day).agg(
+        seconds(F.sum(F.when(F.col("runs") >= 1, F.col("ms")))).alias("busy_s"),
+        seconds(F.sum(F.when(F.col("runs") >= 2, F.col("ms")))).alias("overlap_s"),
+        seconds(F.max(F.when(F.col("runs") == 0, F.col("ms")))).alias("longest_idle_s"),
+    )
+    date = F.date_from_unix_date(F.col("day").cast("int")).cast("string")
+    return per_day.select("robot_id", date.alias("date"), "busy_s", "overlap_s", "longest_idle_s")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmetry.operators import clean, expected_force, forming
+from cellmetry.operators import clean, expected_force, forming, program
 from cellmetry.plans.pipeline import Pipeline, read_table_at
 from cellmetry.sources.store import DatasetStore, new_workspace
 from cellmetry.spec import SensorSpec
@@ -62,3 +62,26 @@ def expected_force_model(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.col("run_uuid") % 4 == 0
     expected_force.train(rows.filter(~held_out), store)
     return expected_force.predict(rows.filter(held_out), store)
+
+
+def formed_surface(spark: SparkSession, root: str) -> DataFrame:
+    """Map of the height at which each tool last pressed every spot of the sheet, for every part."""
+    ticks, spec = stored_ticks(spark, root, "readings")
+    return forming.formed_surface(ticks, spec)
+
+
+def recognize_program(spark: SparkSession, root: str) -> DataFrame:
+    """Program of the parts where nobody noted it, and of every fourth part as a test; all others train the model."""
+    ticks, _ = stored_ticks(spark, root, "trial_readings")
+    noted = read_table_at(spark, root, "trial_parts").select("run_uuid", "program")
+    store = DatasetStore(spark, new_workspace(spark, "programs"))
+    runs = ticks.select("run_uuid").distinct().join(program.traits(ticks), "run_uuid", "left").join(noted, "run_uuid", "left")
+    store.write("part_traits", runs.withColumn("traits", F.coalesce("traits", F.array().cast("array<string>"))))
+    parts = store.read("part_traits")
+    trains = F.col("program").isNotNull() & (F.col("run_uuid") % 4 != 0)
+    asked = parts.filter(~trains)
+    if program.train(parts.filter(trains), store):
+        asked = program.recognize(asked, store)
+    else:
+        asked = asked.limit(0).withColumn("predicted_program", F.col("program"))
+    return asked.select("run_uuid", "program", "predicted_program")

@@ -435,6 +435,19 @@ def late_reading_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_reading_report(read_readings(spark, root), read_table_at(spark, root, "reading_updates"))
 
 
+def gap_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """What a later delivery brought of the data missing in each sensor dropout."""
+    p = Pipeline(spark, root)
+    late = clean.accepted(clean.validate_readings(clean.enforce_schema(read_table_at(spark, root, "reading_updates")), p.spec))
+    return summary.gap_recovery(summary.sensor_gaps(p.unfilled, p.spec), late, p.spec)
+
+
+def robot_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """How long each robot worked, on several runs at once, or stood idle at a stretch, per UTC day."""
+    p = Pipeline(spark, root)
+    return summary.robot_utilization(p.runtime, p.spec)
+
+
 # ---- storage and refresh -------------------------------------------------
 
 
@@ -524,3 +537,13 @@ def refresh_published_runs(spark: SparkSession, root: str) -> DataFrame:
     published = DatasetStore(spark, new_workspace(spark, "published"))
     refresh.publish_datasets(refresh.stage_datasets(p), published, input_root=root)
     return refresh.refresh_published(spark, published, read_readings(spark, root), read_table_at(spark, root, "reading_updates"), p.spec)
+
+
+def add_published_features(spark: SparkSession, root: str) -> DataFrame:
+    """Published positional features with the distance that each tool has travelled so far."""
+    from cellmetry.plans import refresh
+
+    p = Pipeline(spark, root)
+    published = DatasetStore(spark, new_workspace(spark, "published"))
+    refresh.publish_datasets(refresh.stage_datasets(p), published, input_root=root)
+    return refresh.add_distances(published, p.spec)

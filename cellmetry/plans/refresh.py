@@ -43,6 +43,8 @@ PUBLISHED = (
     ("load_cell_total_force", "total_force"),
 )
 
+FEATURES = "load_cell_additional_features"
+
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 
 # Raise it when a stage computes something else, so that no table of an earlier version is taken up again.
@@ -245,6 +247,8 @@ def refresh_published(spark: SparkSession, published: DatasetStore, readings: Da
     runs = clean.accepted(clean.validate_readings(new, spec)).select("run_uuid").distinct().checkpoint()
     history = clean.enforce_schema(readings).select(*RAW_COLUMNS).unionByName(new).join(runs, "run_uuid", "left_semi")
     datasets = stage_datasets(Pipeline(spark, "", spec=spec, raw=history))
+    if _has_distances(published, spec):
+        datasets[FEATURES] = features.distance_so_far(datasets[FEATURES], spec)
     others = published.read("load_cell_clean").join(runs, "run_uuid", "left_anti")
     datasets["load_cell_clean"] = clean.ids_after(datasets["load_cell_clean"], others)
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -262,6 +266,23 @@ def refresh_published(spark: SparkSession, published: DatasetStore, readings: Da
     return reduce(DataFrame.unionByName, sizes)
 
 
+def add_distances(published: DatasetStore, spec: SensorSpec) -> DataFrame:
+    """Add each tool's distance so far to the published positional features; returns them read back.
+
+    The stored rows are read and written once with the new columns, and one commit makes
+    them current: readers see the old version or the new one. A dataset that has the columns stays as it is.
+    """
+    if not _has_distances(published, spec):
+        rows = features.distance_so_far(published.read(FEATURES), spec)
+        # The tag stays, so that a repeated refresh of the same input still knows its dataset.
+        published.replace_runs(FEATURES, rows, tag=published.current_tag(FEATURES))
+    return published.read(FEATURES)
+
+
+def _has_distances(published: DatasetStore, spec: SensorSpec) -> bool:
+    return set(features.distance_names(spec).values()) <= set(published.read(FEATURES).columns)
+
+
 def run_summary_stage(t: Callable[[str], DataFrame]) -> DataFrame:
     return summary.run_summary(t("runtime_stats"), t("total_distance"))
 
