@@ -4,6 +4,10 @@ The halves of every vector are quantised apart, each to one of a few centroids,
 of centroids names a cell. A query visits cells by the summed distance of its halves to the
 pair: a heap yields the pairs in that order, without sorting them all, until the cells visited
 hold enough vectors. These are then ranked by their true inner products.
+
+Nearness is the inner product, but cells are visited by distance. So each half gets one more
+component that gives all halves the same length; a query's is zero. Then the nearest points are
+those of the largest inner product, whatever the vectors' lengths.
 """
 
 from __future__ import annotations
@@ -40,6 +44,11 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(1) - 2 * points @ centres.T).argmin(1)
 
 
+def levelled(side: np.ndarray, longest: float) -> np.ndarray:
+    """Halves of vectors with one more component, which brings each to the length `longest`."""
+    return np.column_stack([side, np.sqrt(np.maximum(longest**2 - (side**2).sum(1), 0))])
+
+
 def visited(first: np.ndarray, second: np.ndarray, held: np.ndarray, enough: float) -> list[tuple[int, int]]:
     """Pairs of centroids by rising sum of their distances, until they hold `enough` vectors."""
     one, two = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
@@ -69,12 +78,15 @@ def neighbours(table: DataFrame, queries: Column, vector: str = "embedding", mos
         return rows.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "0d as score").limit(0)
     points = np.stack(sample["vector"])
     half = (points.shape[1] + 1) // 2
-    books = [centroids(points[:, :half], CENTROIDS), centroids(points[:, half:], CENTROIDS)]
+    squares = [F.aggregate(side, F.lit(0.0), lambda total, x: total + x * x) for side in (F.slice("vector", 1, half), F.slice("vector", half + 1, max(1, points.shape[1] - half)))]
+    longest = [x**0.5 for x in rows.agg(*map(F.max, squares)).first()]
+    books = [centroids(levelled(side, top), CENTROIDS) for side, top in zip((points[:, :half], points[:, half:]), longest)]
 
     @F.pandas_udf("struct<first int, second int>")
     def cell(vector: pd.Series) -> pd.DataFrame:
         own = np.stack(vector)
-        return pd.DataFrame({"first": nearest(own[:, :half], books[0]), "second": nearest(own[:, half:], books[1])}).astype("int32")
+        sides = zip((own[:, :half], own[:, half:]), longest, books)
+        return pd.DataFrame(dict(zip(("first", "second"), (nearest(levelled(side, top), book) for side, top, book in sides)))).astype("int32")
 
     rows = stored(rows.withColumn("cell", cell("vector")).select("vec_id", "vector", "asked", "cell.*"))
     counts = rows.groupBy("first", "second").agg(F.count("*").alias("n"), F.count_if("asked").alias("asked")).toPandas()  # a row for each cell
@@ -87,7 +99,7 @@ def neighbours(table: DataFrame, queries: Column, vector: str = "embedding", mos
     @F.pandas_udf("array<struct<first int, seconds array<int>>>")
     def plan(vector: pd.Series) -> pd.Series:
         own = np.stack(vector)
-        far = [(book**2).sum(1) - 2 * side @ book.T for side, book in zip((own[:, :half], own[:, half:]), books)]
+        far = [(book**2).sum(1) - 2 * side @ book[:, :-1].T for side, book in zip((own[:, :half], own[:, half:]), books)]
         out = []
         for one, two in zip(*far):
             cells: dict[int, list[int]] = {}

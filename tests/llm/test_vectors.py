@@ -44,6 +44,14 @@ def test_neighbours(table):
     assert [r.vec_id for r in everything] == best(points, 0, 5)
 
 
+def test_neighbours_of_differing_lengths(spark):
+    chance = np.random.default_rng(3)
+    points = chance.normal(size=(1500, 8)) * np.exp(chance.normal(size=(1500, 1)))
+    frame = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(points)], "vec_id long, embedding array<double>")
+    got = neighbours(frame, F.col("vec_id") % 50 == 0, most=10).toPandas()
+    assert np.mean([len(set(rows.vec_id) & set(best(points, query, 10))) for query, rows in got.groupby("query_id")]) >= 9
+
+
 def test_small_tables_give_all_that_is_asked_for(table):
     points, frame = table
     got = neighbours(frame.filter("vec_id < 24"), F.lit(True), most=20).groupBy("query_id").count().collect()
