@@ -81,6 +81,18 @@ def signed(value: int) -> int:
     return value - (1 << BITS) if value >> BITS - 1 else value
 
 
+def segment_number(many: int, distance: int) -> int:
+    """Two or three segments, whichever makes fewer rows to join among `many` fingerprints.
+
+    Two make larger balls but fewer chance matches, which pays from some ten million on.
+    """
+
+    def rows(parts: int) -> float:
+        return sum(len(ball(mask, radius)) * (1 + many / 2 ** mask.bit_count()) for mask, radius in segments(distance, parts))
+
+    return min(range(min(3, distance + 1), min(2, distance + 1) - 1, -1), key=rows)
+
+
 def near_pairs(marks: DataFrame, distance: int = 4, parts: int = 3) -> DataFrame:
     """Pairs (a, b) of `node`s whose distinct `bits` differ in at most `distance` places."""
     cuts = segments(distance, parts)
@@ -106,7 +118,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     """
     marks = stored(fingerprints(docs, words))
     nodes = stored(marks.filter("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("node")))
-    groups = components(near_pairs(nodes, distance))
+    groups = components(near_pairs(nodes, distance, segment_number(nodes.count(), distance)))
     known = nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     return marks.join(known, "bits", "left").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), own)
