@@ -27,12 +27,12 @@ PART = 1 << 16
 class Network:
     """The network's weights, with scoring and learning."""
 
-    def __init__(self, seed: int = 7) -> None:
+    def __init__(self, seed: int = 7, untrained: bool = False) -> None:
         chance = np.random.default_rng(seed)
         self.weights = {
             "filters": chance.normal(0, 0.4, (WIDTH, 256, FILTERS)), "bias": np.zeros(FILTERS),
             "judges": chance.normal(0, 1.0, (FILTERS, JUDGES)), "judges_bias": np.zeros(JUDGES),
-            "last": chance.normal(0, 0.3, JUDGES), "last_bias": np.zeros(1),
+            "last": chance.normal(0, 0.0 if untrained else 0.3, JUDGES), "last_bias": np.zeros(1),
         }
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
 
@@ -116,8 +116,13 @@ def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = ROWS) -> Network:
-    """Learn from at most `rows` labelled rows of each class that are not held out."""
+    """Learn from at most `rows` labelled rows of each class that are not held out.
+
+    Without any such row nothing tells good texts from poor ones, and all score 0.5.
+    """
     sample = labelled_sample(docs, labels, label, rows)
+    if sample.empty:
+        return Network(untrained=True)
     return Network().learn([x.encode() for x in sample["text"]], sample["label"].to_numpy(np.float32))
 
 

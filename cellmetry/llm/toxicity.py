@@ -1,7 +1,7 @@
 """Toxicity of documents whose words may be disguised.
 
 Writing `1d10t`, `s t u p i d` or `looooser` is taken as noise on a channel: each sign could
-stand for several letters, and a long run of a letter for one or two. A language model of
+stand for several letters, a mark inside a word for nothing, and a repeated letter for one or two. A language model of
 letters, learned from the corpus's plain words, decides: the Viterbi algorithm finds the most
 likely word in the lattice of all readings. A gap between single signs is either nothing or the
 end of a word there. The restored words are then scored by how often
@@ -26,11 +26,16 @@ SIGNS = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou",
 }
+#: Marks that may part or join words, and hide inside one.
+INNER = "._-/"
 #: Single letters or signs with gaps between them, at least four: spaced-out words.
-SPACED = re.compile(r"(?<![^\s\"'(\[])(?:[^\W_]|[@$!|+€*])(?:[ .\-_](?:[^\W_]|[@$!|+€*])){3,}(?=[.,;:!?\"')\]…]*(?:\s|$))")
+SINGLE, GAP = r"(?:[^\W_]|[@$!|+€*])", r"(?:\s{1,3}|[._\-/*])"
+SPACED = re.compile(rf"(?<![^\s\"'(\[]){SINGLE}(?:{GAP}{SINGLE}){{3,}}(?=[.,;:!?\"')\]…]*(?:\s|$))")
+SINGLES = re.compile(rf"({SINGLE})(?:{GAP}|$)")
 #: Marks around a word that are no part of it.
 MARKS = ".,;:!?\"'()[]{}<>«»¿¡#%&*$-_|…“”‘’/\\"
-RUN = re.compile(r"(.)\1{2,}")
+RUN, DOUBLE = re.compile(r"(.)\1{2,}"), re.compile(r"(.)\1")
+PARTED = str.maketrans(dict.fromkeys(INNER, " "))
 #: Shortest and longest stem that is scored beside the whole word.
 STEMS = (4, 6)
 #: Labelled rows of each class to learn from at most, and of them the texts whose distinct words teach the letter model.
@@ -62,7 +67,8 @@ class LetterModel:
         """The likeliest word that the signs can stand for, or words if there are `gaps` between all signs."""
         paths = {"^^": (0.0, "")}  # by the last two letters: cost, text so far
         for sign, many in runs(signs):
-            readings = [x for letter in SIGNS.get(sign, sign) for x in spellings(letter, many, gaps)]
+            letters = [""] if sign in INNER else SIGNS.get(sign, sign)
+            readings = [x for letter in letters for x in spellings(letter, many, gaps)]
             new: dict[str, tuple[float, str]] = {}
             for last, (cost, word) in paths.items():
                 for reading in readings:
@@ -78,7 +84,7 @@ class LetterModel:
 
 def spellings(letter: str, many: int, gaps: bool) -> list[str]:
     """What a letter that stands there `many` times can mean; a space ends a word."""
-    out = [letter * n for n in ((1, 2) if many > 2 else (many,))]
+    out = [letter * n for n in range(many if gaps and many < 3 else 1, min(many, 2) + 1)]
     if gaps:
         out += [f"{letter} {letter}"] if many > 1 else []
         out += [f"{x} " for x in out]
@@ -105,7 +111,7 @@ class Judge:
     def plain(self, token: str) -> str:
         """The word that a token stands for."""
         word = token.strip(MARKS)
-        if word.isalpha() and not RUN.search(word):
+        if word.isalpha() and not DOUBLE.search(word):
             return word
         word = token.rstrip(MARKS).lstrip(".,;:?\"'()[]{}<>«»¿¡#%&-_…“”‘’/\\")
         if len(RUN.sub(r"\1\1", word)) > LONGEST_WORD or not any(map(str.isalpha, word)):
@@ -118,12 +124,12 @@ class Judge:
         return [*(word[:k] + "-" for k in range(STEMS[0], STEMS[1] + 1) if len(word) >= k), word] if len(word) > 2 else []
 
     def tokens(self, text: str) -> set[str]:
-        """Distinct tokens of a text, and the words that were spaced out."""
+        """Distinct tokens of a text, the parts of joined ones, and the words that were spaced out."""
         text = text.lower()
-        out = set(text.split())
+        out = {*text.split(), *text.translate(PARTED).split()}
         for found in SPACED.findall(text):
             if any(map(str.isalpha, found)):
-                out.update(self.letters.restore(found[::2], gaps=True).split())
+                out.update(self.letters.restore("".join(SINGLES.findall(found)), gaps=True).split())
         return out
 
     def learn(self, texts: list[str], labels: list[int]) -> Judge:

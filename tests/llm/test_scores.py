@@ -32,6 +32,12 @@ def test_quality(spark):
     assert kept.columns == docs.columns and 250 <= kept.filter("doc_id < 400").count() <= 290
 
 
+def test_without_labels(spark):
+    docs, labels = documents(spark, [(k, x) for k, x in enumerate(["Some text.", *ODD])]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert {r.score for r in quality.score_quality(docs, quality.train(docs, labels)).collect()} == {0.5}
+    assert {r.predicted for r in toxicity.score_toxicity(docs, toxicity.train(docs, labels)).collect()} == {0}
+
+
 def test_toxicity_of_plain_and_disguised_words(spark):
     disguises = ["stupid", "stupid", "stupid", "5tup1d", "s t u p i d", "stuuuupid"]
     docs, labels = labelled(spark, lambda text, k: f"{text} {random.Random(k).choice(disguises)} {prose(k + 1, 9)}")
@@ -48,7 +54,11 @@ def test_words_spaced_out_beside_short_ones():
     judge = toxicity.Judge(toxicity.LetterModel(plain), 0.1)
     for text, word in [("what a s t u p i d idea", "stupid"), ("you are a l o s e r.", "loser"), ("$ t u p ! d", "stupid"), ("s-t-u-p-i-d", "stupid")]:
         assert word in judge.tokens(text)
+    for gap in ("  ", "\n", "/", "*"):
+        assert "stupid" in judge.tokens(f"what a {gap.join('stupid')} idea")
     assert judge.plain("st" + "u" * 60 + "pid") == "stupid"
+    assert [judge.plain(x) for x in ("stuupid", "st.upid", "good", "book", "st_uu-p1d")] == ["stupid", "stupid", "good", "book", "stupid"]
+    assert "stupid" in {judge.plain(x) for x in judge.tokens("you.are.a.5tup1d.house.and.a.l0ser.forever.more")}
 
 
 def test_licenses(spark):
