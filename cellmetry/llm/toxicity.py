@@ -36,6 +36,8 @@ SINGLES = re.compile(rf"({SINGLE})(?:{GAP}|$)")
 MARKS = ".,;:!?\"'()[]{}<>«»¿¡#%&*$-_|…“”‘’/\\"
 RUN, DOUBLE = re.compile(r"(.)\1{2,}"), re.compile(r"(.)\1")
 PARTED = str.maketrans(dict.fromkeys(INNER, " "))
+#: What it costs to read a double letter as a single one, since few writers double letters by mistake.
+DOUBLED = 3.0
 #: Shortest and longest stem that is scored beside the whole word.
 STEMS = (4, 6)
 #: Labelled rows of each class to learn from at most, and of them the texts whose distinct words teach the letter model.
@@ -72,7 +74,7 @@ class LetterModel:
             new: dict[str, tuple[float, str]] = {}
             for last, (cost, word) in paths.items():
                 for reading in readings:
-                    state, total = last, cost
+                    state, total = last, cost + DOUBLED * (many == 2 and len(reading) == 1)
                     for letter in reading:
                         total += self.cost(state, "$" if letter == " " else letter)
                         state = "^^" if letter == " " else state[1] + letter
