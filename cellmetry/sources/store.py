@@ -108,9 +108,12 @@ class DatasetStore:
         # Rebalancing splits the bucket of a long run and joins small ones.
         placed = rows.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET))
         placed.write.mode("append").partitionBy(BUCKET).parquet(path)
-        found = [s.getPath().getName() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory()]
         none = f"{BUCKET}=none"
-        self.commit(name, version, [*[p for p in untouched if not p.endswith(none)], *[f"{version}/{x}" for x in sorted(found)]])
+        self.commit(name, version, [*[p for p in untouched if not p.endswith(none)], *[f"{version}/{x}" for x in self.folders(f"{name}/{version}")]])
+
+    def folders(self, path: str) -> list[str]:
+        """Names of the directories in a directory of the store."""
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(self._Path(f"{self.root}/{path}")) if s.isDirectory())
 
     def parts(self, name: str) -> list[str]:
         """Directories that make up the newest committed version, oldest first."""
