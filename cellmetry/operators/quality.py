@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cellmetry.functions.labels import normalize_label
 from cellmetry.functions.time import epoch_ms, epoch_us, utc_date_of_ms
 from cellmetry.operators.quantile import group_median
+from cellmetry.operators.scan import SEG, with_segment
+from cellmetry.sources.store import ensure_checkpoint_dir
 from cellmetry.spec import READING_KEY
 
 RAW_COLUMNS = ("time", "value", "field", "robot_id", "run_uuid", "sensor_type")
@@ -90,45 +92,57 @@ def late_reading_report(readings: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _robust_scores(unfilled: DataFrame, stats: DataFrame) -> DataFrame:
-    j = unfilled.join(stats, list(STREAM_KEY), "left")
-    score = F.lit(0.6745) * F.abs(F.col("value") - F.col("_m")) / F.col("_mad")
-    flag = F.col("value").isNotNull() & (F.col("_mad") > 0) & (score > F.lit(3.5))
-    flag = F.coalesce(flag, F.lit(False))
-    return j.select(
-        "run_uuid",
-        "robot_id",
-        "sensor_type",
-        "field",
-        "ts",
-        F.when(flag, F.lit(None).cast("double")).otherwise(F.col("value")).alias("value"),
-        flag.alias("is_outlier"),
-    )
+def _attach_to_streams(rows: DataFrame, per_stream: DataFrame, segments: DataFrame) -> DataFrame:
+    """Give each row the values known of its stream (run, robot, field), if any.
 
+    ``segments`` lists the runs' time segments. The values travel as a map per run and time segment, so rows clustered by these
+    stay where they are, and a long stream stays spread over tasks.
+    """
+    names = [c for c in per_stream.columns if c not in STREAM_KEY]
+    entry = F.struct(F.struct("robot_id", "field").alias("stream"), F.struct(*names).alias("known"))
+    per_run = per_stream.groupBy("run_uuid").agg(F.map_from_entries(F.collect_list(entry)).alias("_streams"))
+    per_segment = segments.join(per_run, "run_uuid")
+    known = F.col("_streams")[F.struct("robot_id", "field")]
+    joined = rows.join(per_segment, ["run_uuid", SEG], "left")
+    return joined.select(*rows.columns, *[known[c].alias(c) for c in names])
 
-def mask_outliers(unfilled: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+
+def mask_outliers(unfilled: DataFrame, exact: bool = True, accuracy: int = 10_000, segment_ms: int = 10_000) -> DataFrame:
     """Flag and null values whose robust z-score ``0.6745 |v - m| / MAD`` exceeds 3.5.
 
     ``m`` is the median of the stream (run, robot, field) and ``MAD`` the
     median absolute deviation; nothing is flagged where MAD is 0. The
-    statistics are exact medians found by distributed selection
-    (:func:`cellmetry.operators.quantile.group_median`), joined back on the
-    stream key (adaptive execution broadcasts them when small and splits
-    skewed streams). ``exact=False`` uses the bounded ``percentile_approx``
-    sketch instead.
+    medians are exact (:func:`cellmetry.operators.quantile.group_median`);
+    ``exact=False`` takes them from the ``percentile_approx`` sketch alone.
     """
     key = list(STREAM_KEY)
-    if exact:
-        med = group_median(unfilled, key, "value").withColumnRenamed("median", "_m")
-    else:
-        med = unfilled.groupBy(*key).agg(F.percentile_approx("value", 0.5, accuracy).alias("_m"))
-    dev = unfilled.join(med, key, "inner").select(*key, F.abs(F.col("value") - F.col("_m")).alias("_d"))
-    if exact:
-        mad = group_median(dev, key, "_d").withColumnRenamed("median", "_mad")
-    else:
-        mad = dev.groupBy(*key).agg(F.percentile_approx("_d", 0.5, accuracy).alias("_mad"))
-    stats = med.join(mad, key, "inner")
-    return _robust_scores(unfilled, stats)
+
+    ensure_checkpoint_dir(unfilled.sparkSession)
+    rows = with_segment(unfilled, "ts", segment_ms)
+    segments = rows.select("run_uuid", SEG).distinct().checkpoint()
+
+    def attach(rows: DataFrame, per_stream: DataFrame) -> DataFrame:
+        return _attach_to_streams(rows, per_stream, segments)
+
+    def median(rows: DataFrame, value: str, name: str) -> DataFrame:
+        if exact:
+            return group_median(rows.select(*key, SEG, value), key, value, accuracy, attach).withColumnRenamed("median", name)
+        return rows.groupBy(*key).agg(F.percentile_approx(value, 0.5, accuracy).alias(name))
+
+    # One row per stream, which three later steps read.
+    middle = median(rows, "value", "_m").checkpoint()
+    rows = attach(rows, middle).withColumn("_d", F.abs(F.col("value") - F.col("_m")))
+    rows = attach(rows, median(rows, "_d", "_mad"))
+    flag = F.coalesce((F.col("_mad") > 0) & (F.lit(0.6745) * F.col("_d") / F.col("_mad") > F.lit(3.5)), F.lit(False))
+    return rows.select(
+        "run_uuid",
+        "robot_id",
+        "sensor_type",
+        "field",
+        "ts",
+        F.when(~flag, F.col("value")).alias("value"),
+        flag.alias("is_outlier"),
+    )
 
 
 def merge_reading_updates(base: DataFrame, updates: DataFrame) -> DataFrame:

@@ -1,129 +1,60 @@
-"""Exact medians per group without holding a group's values in one place.
+"""Exact medians per group, in the same few steps for groups of any size.
 
 Spark's exact ``percentile`` keeps a value-to-count map per group, so one hot
-group with many distinct values needs that whole map in one task. Here each
-middle order statistic is found by selection:
-
-1. a pass counts, per group and target rank, the values below the current
-   band and inside it, with the band's smallest and largest value;
-2. while a band holds more than ``max_band`` values (and is not a single
-   repeated value), a histogram of ``buckets`` equal-width buckets over the
-   band is counted and the band shrinks to the bucket holding the target
-   rank;
-3. finally each band's few values are sorted and the target picked by rank.
-
-Every pass is a join of the values with a small per-target table and a
-partial aggregation, so no task holds more than ``max_band`` values of one
-group, whatever the skew. The driver reads one number per pass (the widest
-band) to decide whether to continue. When every group already has at most
-``max_band`` values, each group is ranked directly in one aggregation.
+group with many distinct values needs that whole map in one task. Here an
+approximate quantile sketch, whose rank error is bounded, first names two
+values that enclose the median. The values between them, about a five-hundredth of
+the group, are then counted and put in order, and those below only counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmetry.sources.store import ensure_checkpoint_dir
-
-
-def _in_band() -> Column:
-    lo, hi, v = F.col("_lo"), F.col("_hi"), F.col("_v")
-    return (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+#: How many times the sketch's rank error the enclosing values lie from the middle.
+MARGIN = 10
 
 
 def group_median(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    max_band: int = 100_000,
-    buckets: int = 1024,
-    max_passes: int = 16,
+    accuracy: int = 10_000,
+    attach: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Exact median of ``value`` per ``keys``: the middle value, or the mean of
     the two middle values for an even count. Groups without a non-null value
-    are absent."""
-    keys = list(keys)
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest = counts.agg(F.max("_n").alias("m")).collect()[0]["m"]
-    if largest is None or largest <= max_band:
-        # Every group is small: rank each one directly.
-        ranked = v.groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_vals"))
-        n = F.size("_vals")
-        lower = F.element_at("_vals", F.floor((n + 1) / 2).cast("int"))
-        upper = F.element_at("_vals", (F.floor(n / 2) + 1).cast("int"))
-        return ranked.select(*keys, ((lower + upper) / F.lit(2.0)).alias("median"))
-    # Several passes read the values: keep them (memory, spilling to disk).
-    v = v.persist(StorageLevel.MEMORY_AND_DISK)
-    # Two target ranks per group (1-based): the lower and upper middle.
-    targets = counts.select(
-        *keys,
-        F.explode(
-            F.array(
-                F.struct(F.lit(1).alias("_which"), F.floor((F.col("_n") + 1) / 2).cast("long").alias("_k")),
-                F.struct(F.lit(2).alias("_which"), (F.floor(F.col("_n") / 2) + 1).cast("long").alias("_k")),
-            )
-        ).alias("_t"),
-    ).select(*keys, "_t._which", "_t._k")
-    state = targets.select(*keys, "_which", "_k", F.lit(None).cast("double").alias("_lo"), F.lit(None).cast("double").alias("_hi"))
-    tkeys = [*keys, "_which"]
+    are absent.
 
-    ensure_checkpoint_dir(df.sparkSession)
-    for attempt in range(max_passes + 1):
-        joined = v.join(state, keys)
-        band = joined.groupBy(*tkeys).agg(
-            F.count(F.when(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo")), F.lit(1))).alias("_below"),
-            F.count(F.when(_in_band(), F.lit(1))).alias("_band"),
-            F.min(F.when(_in_band(), F.col("_v"))).alias("_bmin"),
-            F.max(F.when(_in_band(), F.col("_v"))).alias("_bmax"),
-        )
-        state = state.join(band, tkeys).checkpoint()
-        open_ = F.col("_band") > F.lit(max_band)
-        widest = state.filter(open_ & (F.col("_bmin") < F.col("_bmax"))).agg(F.max("_band").alias("m")).collect()[0]["m"]
-        if widest is None or attempt == max_passes:
-            break
-        state = _narrow(v, state, keys, tkeys, buckets, max_band)
-
-    final = v.join(state.select(*tkeys, "_k", "_lo", "_hi", "_below", "_bmin", "_bmax", "_band"), keys)
-    small = final.filter(_in_band() & (F.col("_bmin") < F.col("_bmax")))
-    picked = small.groupBy(*tkeys, "_k", "_below").agg(F.sort_array(F.collect_list("_v")).alias("_vals"))
-    exact = picked.select(*tkeys, F.element_at("_vals", (F.col("_k") - F.col("_below")).cast("int")).alias("_x"))
-    flat = state.filter(F.col("_bmin") == F.col("_bmax")).select(*tkeys, F.col("_bmin").alias("_x"))
-    chosen = exact.unionByName(flat)
-    return chosen.groupBy(*keys).agg(
-        ((F.max(F.when(F.col("_which") == 1, F.col("_x"))) + F.max(F.when(F.col("_which") == 2, F.col("_x"))))
-         / F.lit(2.0)).alias("median")
-    )
+    The sketch's rank error is at most a group's size divided by ``accuracy``.
+    ``attach(df, per_group)`` joins a frame with one row per group to the
+    rows. Pass one that keeps hot groups spread over tasks; the default joins on ``keys``.
+    """
+    keys = list(keys)
+    attach = attach or (lambda rows, per_group: rows.join(per_group, keys))
+    v = F.col(value).cast("double")
+    near = [0.5 - MARGIN / accuracy, 0.5 + MARGIN / accuracy]
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(v, near, accuracy).alias("_near"), F.count(v).alias("_n"))
+    rows = attach(df, bounds.filter(F.col("_n") > 0)).filter(v <= F.col("_near")[1])
+    # All values below the enclosed ones count as one, which comes first.
+    enclosed = F.when(v >= F.col("_near")[0], v)
+    counts = rows.groupBy(*keys, enclosed.alias("_v")).agg(F.count(F.lit(1)).alias("_c"), F.max("_n").alias("_n"))
+    return _middle(counts, keys)
+
+
+def _middle(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Median per group of ``_n`` values, from how often (``_c``) each value ``_v`` occurs."""
+    upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(*keys, "_v", "_c", "_n", F.sum("_c").over(upto).alias("_cum"))
 
+    def at_rank(k: Column) -> Column:
+        return F.max(F.when((F.col("_cum") - F.col("_c") < k) & (k <= F.col("_cum")), F.col("_v")))
 
-def _narrow(v: DataFrame, state: DataFrame, keys, tkeys, buckets: int, max_band: int) -> DataFrame:
-    """Shrink every wide band to the histogram bucket that holds its target rank."""
-    wide = (F.col("_band") > F.lit(max_band)) & (F.col("_bmin") < F.col("_bmax"))
-    todo = state.filter(wide)
-    width = (F.col("_bmax") - F.col("_bmin")) / F.lit(float(buckets))
-    bucket = F.least(F.floor((F.col("_v") - F.col("_bmin")) / width), F.lit(buckets - 1)).cast("int")
-    hist = (
-        v.join(todo, keys)
-        .filter((F.col("_v") >= F.col("_bmin")) & (F.col("_v") <= F.col("_bmax")))
-        .groupBy(*tkeys, bucket.alias("_b"))
-        .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_cmin"), F.max("_v").alias("_cmax"))
-    )
-    upto = Window.partitionBy(*tkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.join(todo.select(*tkeys, "_k", "_below"), tkeys).withColumn("_cum", F.sum("_c").over(upto))
-    hit = ranked.filter(
-        (F.col("_below") + F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_cum"))
-    ).select(*tkeys, F.col("_cmin").alias("_nlo"), F.col("_cmax").alias("_nhi"))
-    moved = state.join(hit, tkeys, "left").select(
-        *tkeys,
-        "_k",
-        F.coalesce("_nlo", "_lo").alias("_lo"),
-        F.coalesce("_nhi", "_hi").alias("_hi"),
-    )
-    return moved.checkpoint()
+    middle = at_rank(F.floor((F.col("_n") + 1) / 2)) + at_rank(F.floor(F.col("_n") / 2) + 1)
+    return ranked.groupBy(*keys).agg((middle.cast("double") / F.lit(2.0)).alias("median"))
 
 
 def discrete_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -142,16 +73,5 @@ def discrete_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         .groupBy(*keys, F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = hist.select(*keys, "_v", "_c", F.sum("_c").over(upto).alias("_cum"), F.sum("_c").over(whole).alias("_n"))
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    first_at = F.col("_cum") - F.col("_c")
-
-    def at_rank(k: Column) -> Column:
-        return F.max(F.when((first_at < k) & (k <= F.col("_cum")), F.col("_v")))
-
-    return ranked.groupBy(*keys).agg(
-        ((at_rank(k1) + at_rank(k2)).cast("double") / F.lit(2.0)).alias("median")
-    )
+    sizes = F.sum("_c").over(Window.partitionBy(*keys))
+    return _middle(hist.withColumn("_n", sizes), keys)

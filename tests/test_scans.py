@@ -80,20 +80,20 @@ def test_row_ids_are_distinct_and_repeatable(spark):
 
 
 @pytest.mark.parametrize("seed", [7, 8])
-def test_group_median_matches_sorting_even_with_tiny_bands(spark, seed):
+def test_group_median_matches_sorting_even_with_a_coarse_sketch(spark, seed):
     from cellmetry.operators.quantile import group_median
 
     rnd = random.Random(seed)
     rows = []
     for g in range(4):
-        n = rnd.randint(1, 400)
+        n = rnd.choice([rnd.randint(1, 9), rnd.randint(10, 400), 5000])
         for _ in range(n):
             # Many ties and a few extreme values.
             v = rnd.choice([rnd.randint(0, 20), rnd.random() * 1e6, -rnd.random() * 1e-3])
             rows.append((g, float(v)))
     rows.append((9, None))
     df = spark.createDataFrame(rows, "g long, x double")
-    got = {r["g"]: r["median"] for r in group_median(df, ["g"], "x", max_band=5, buckets=4).collect()}
+    got = {r["g"]: r["median"] for r in group_median(df, ["g"], "x", accuracy=100).collect()}
     for g in range(4):
         vals = sorted(x for k, x in rows if k == g and x is not None)
         n = len(vals)
