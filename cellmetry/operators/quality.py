@@ -152,15 +152,15 @@ def merge_reading_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
     updates also ``ingested_at``. A key present in the updates takes the
     value of its latest delivery (a null wins too; equal delivery times
     prefer the largest value, nulls last); other keys keep the largest
-    non-null reading. One union and one aggregation on the key, no join.
+    non-null reading. One union and one exchange on the key, no join.
     """
     key = [c for c in READING_KEY if c != "value"]
-    b = base.select(*key, "value", F.lit(0).alias("_src"), F.lit(None).cast("timestamp").alias("_at"))
-    u = updates.select(*key, "value", F.lit(1).alias("_src"), F.col("ingested_at").alias("_at"))
-    rank = F.struct(
-        F.col("_src"), F.col("_at"), F.col("value").isNotNull(), F.coalesce(F.col("value"), F.lit(0.0))
-    )
-    g = b.unionByName(u).groupBy(*key).agg(F.max_by(F.struct("value", "_src"), rank).alias("_w"))
+    # Stored readings come before every delivery, also before one without a time.
+    first = -(2**63)
+    b = base.select(*key, "value", F.lit(first).alias("_at"))
+    u = updates.select(*key, "value", F.coalesce(F.unix_micros("ingested_at"), F.lit(first + 1)).alias("_at"))
+    each = b.unionByName(u).repartition(*key).groupBy(*key, "_at").agg(F.max("value").alias("value"))
+    g = each.groupBy(*key).agg(F.max_by("value", "_at").alias("value"), F.max("_at").alias("_at"))
     return g.select(
         "run_uuid",
         "robot_id",
@@ -168,6 +168,6 @@ def merge_reading_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
         "field",
         "ts",
         utc_date_of_ms("ts").alias("date"),
-        F.col("_w.value").alias("value"),
-        F.when(F.col("_w._src") == 1, "updates").otherwise("readings").alias("source"),
+        "value",
+        F.when(F.col("_at") > first, "updates").otherwise("readings").alias("source"),
     )
