@@ -174,6 +174,17 @@ def rejected(tagged: DataFrame) -> DataFrame:
     return tagged.filter(F.col("reject_reason").isNotNull())
 
 
+def dealt_out(df: DataFrame) -> DataFrame:
+    """Rows dealt to tasks by their values, so that equal ones meet there.
+
+    Stored readings take few bytes each, and a task reads many millions of them. Comparing
+    them only once they are dealt out bounds what a task holds by the size of its share.
+    """
+    # Floating-point columns are left out, since equal numbers (0.0 and -0.0) may have different hashes.
+    exact = [name for name, kind in df.dtypes if kind not in ("float", "double")]
+    return df.repartition(*exact) if exact else df
+
+
 def dedupe_readings(df: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
     """One row per distinct reading key (null equals null, NaN equals NaN)."""
     return df.select(*keys).distinct()

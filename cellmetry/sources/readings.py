@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellmetry.operators.clean import enforce_schema
+from cellmetry.operators.clean import dealt_out, enforce_schema
 from cellmetry.spec import RAW_SCHEMA, RAW_TABLE_SCHEMA
 
 
@@ -26,7 +26,7 @@ def load_raw_readings(readings: DataFrame) -> DataFrame:
     Labels and time text stay as delivered; only rows equal in all six
     columns (null equal to null, NaN to NaN) collapse.
     """
-    typed = enforce_schema(readings, RAW_SCHEMA).distinct()
+    typed = dealt_out(enforce_schema(readings, RAW_SCHEMA)).distinct()
     return typed.select(
         *[
             F.col(f.name) if f.name != "ts" else F.lit(None).cast(T.LongType()).alias("ts")

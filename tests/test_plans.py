@@ -1,6 +1,7 @@
 """Physical plans stay JVM-side and reuse partitioning."""
 
 from cellmetry.plans.pipeline import Pipeline
+from cellmetry.sources.readings import load_raw_readings
 
 
 def _plan(df):
@@ -32,3 +33,15 @@ def test_validation_is_a_projection(spark, data_dir):
     raw = spark.read.parquet(f"{data_dir}/sf0.001/readings.parquet")
     plan = _plan(clean.validate_readings(raw, SensorSpec()))
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def _compares_after_exchange(df):
+    """Whether each comparison of whole readings is done on rows that were dealt out, not on a file's."""
+    steps = [part.split("FileScan")[0] for part in _plan(df).split("HashAggregate(keys=[")[1:]]
+    whole = [x for x in steps if "value" in x.split("], functions")[0]]
+    return bool(whole) and "Exchange hashpartitioning" in whole[-1]
+
+
+def test_readings_are_dealt_out_before_they_are_compared(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/readings.parquet")
+    assert _compares_after_exchange(load_raw_readings(raw))
