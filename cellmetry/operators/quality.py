@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellmetry.functions.labels import normalize_label
 from cellmetry.functions.time import epoch_ms, epoch_us, utc_date_of_ms
+from cellmetry.operators.clean import dealt_out
 from cellmetry.operators.quantile import group_median
 from cellmetry.operators.scan import SEG, with_segment
 from cellmetry.sources.store import ensure_checkpoint_dir
@@ -26,7 +27,7 @@ def reject_summary(tagged: DataFrame) -> DataFrame:
 
 def duplicate_report(readings: DataFrame) -> DataFrame:
     """Exact repeats and repeats that appear only after normalisation, per run."""
-    exact = readings.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    exact = dealt_out(readings.select(*RAW_COLUMNS)).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_run = exact.groupBy("run_uuid").agg(
         F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("_n_distinct")
     )
@@ -38,7 +39,7 @@ def duplicate_report(readings: DataFrame) -> DataFrame:
         epoch_ms("time").alias("ts"),
         "value",
     )
-    deduped = normalised.distinct().groupBy("run_uuid").agg(F.count(F.lit(1)).alias("_n_dedupe"))
+    deduped = dealt_out(normalised).distinct().groupBy("run_uuid").agg(F.count(F.lit(1)).alias("_n_dedupe"))
     j = per_run.join(deduped, "run_uuid", "left")
     return j.select(
         "run_uuid",

@@ -1,5 +1,6 @@
 """Physical plans stay JVM-side and reuse partitioning."""
 
+from cellmetry.operators import quality
 from cellmetry.plans.pipeline import Pipeline
 from cellmetry.sources.readings import load_raw_readings
 
@@ -45,3 +46,4 @@ def _compares_after_exchange(df):
 def test_readings_are_dealt_out_before_they_are_compared(spark, data_dir):
     raw = spark.read.parquet(f"{data_dir}/sf0.001/readings.parquet")
     assert _compares_after_exchange(load_raw_readings(raw))
+    assert _compares_after_exchange(quality.duplicate_report(raw))
