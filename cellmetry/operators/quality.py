@@ -78,7 +78,7 @@ def late_reading_report(readings: DataFrame, updates: DataFrame) -> DataFrame:
     against the distinct raw rows; the key includes time and value, so it
     spreads evenly whatever the run skew.
     """
-    known = readings.select(*RAW_COLUMNS).distinct().withColumn("_seen", F.lit(True))
+    known = dealt_out(readings.select(*RAW_COLUMNS)).distinct().withColumn("_seen", F.lit(True))
     tagged = _null_safe_join(updates, known, RAW_COLUMNS, "left")
     runs = readings.select("run_uuid").distinct().withColumn("_in", F.lit(True))
     delay = (F.col("_ingested_us") - epoch_us("time")) / F.lit(1_000_000.0)

@@ -47,3 +47,5 @@ def test_readings_are_dealt_out_before_they_are_compared(spark, data_dir):
     raw = spark.read.parquet(f"{data_dir}/sf0.001/readings.parquet")
     assert _compares_after_exchange(load_raw_readings(raw))
     assert _compares_after_exchange(quality.duplicate_report(raw))
+    late = spark.read.parquet(f"{data_dir}/sf0.001/reading_updates.parquet")
+    assert _compares_after_exchange(quality.late_reading_report(raw, late))
