@@ -187,7 +187,7 @@ def dealt_out(df: DataFrame) -> DataFrame:
 
 def dedupe_readings(df: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
     """One row per distinct reading key (null equals null, NaN equals NaN)."""
-    return df.select(*keys).distinct()
+    return dealt_out(df.select(*keys)).distinct()
 
 
 def forward_fill_readings(

@@ -1,6 +1,6 @@
 """Physical plans stay JVM-side and reuse partitioning."""
 
-from cellmetry.operators import quality
+from cellmetry.operators import clean, quality
 from cellmetry.plans.pipeline import Pipeline
 from cellmetry.sources.readings import load_raw_readings
 
@@ -28,7 +28,6 @@ def test_features_add_no_exchange_of_the_aligned_frame(spark, data_dir):
 
 
 def test_validation_is_a_projection(spark, data_dir):
-    from cellmetry.operators import clean
     from cellmetry.spec import SensorSpec
 
     raw = spark.read.parquet(f"{data_dir}/sf0.001/readings.parquet")
@@ -49,3 +48,4 @@ def test_readings_are_dealt_out_before_they_are_compared(spark, data_dir):
     assert _compares_after_exchange(quality.duplicate_report(raw))
     late = spark.read.parquet(f"{data_dir}/sf0.001/reading_updates.parquet")
     assert _compares_after_exchange(quality.late_reading_report(raw, late))
+    assert _compares_after_exchange(clean.dedupe_readings(clean.parse_epoch_ms(raw)))
