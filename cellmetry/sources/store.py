@@ -107,7 +107,9 @@ class DatasetStore:
         rows.limit(0).write.parquet(f"{path}/{BUCKET}=none")  # keeps the columns if there are no rows
         # Rebalancing splits the bucket of a long run and joins small ones.
         placed = rows.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET))
-        placed.write.mode("append").partitionBy(BUCKET).parquet(path)
+        # Neighbours in time are alike, so rows in order take much less room.
+        order = [c for c in (BUCKET, "run_uuid", "ts", "robot_id", "field") if c in placed.columns]
+        placed.sortWithinPartitions(*order).write.option("compression", "zstd").mode("append").partitionBy(BUCKET).parquet(path)
         none = f"{BUCKET}=none"
         self.commit(name, version, [*[p for p in untouched if not p.endswith(none)], *[f"{version}/{x}" for x in self.folders(f"{name}/{version}")]])
 

@@ -119,3 +119,12 @@ def test_a_delivery_reaches_every_published_dataset(spark):
     assert [r for r in done if r.run_uuid == 3] == other and len({r.id for r in done}) == 60
     refresh.refresh_published(spark, refreshed, first, later, spec)
     assert sorted(refreshed.read("load_cell_clean").collect()) == done
+
+
+def test_rows_of_runs_are_stored_in_order_of_time(spark, tmp_path):
+    store = DatasetStore(spark, str(tmp_path))
+    rows = spark.range(2000).selectExpr("id % 3 AS run_uuid", "(id * 7919) % 2000 AS ts")
+    store.replace_runs("numbers", rows)
+    for file in store.read("numbers").inputFiles():
+        got = [(r.run_uuid, r.ts) for r in spark.read.parquet(file).collect()]
+        assert got == sorted(got)
