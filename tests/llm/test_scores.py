@@ -49,6 +49,14 @@ def test_toxicity_of_plain_and_disguised_words(spark):
     assert kept.columns == docs.columns and kept.filter("doc_id < 400").count() <= 270
 
 
+def test_toxicity_is_learned_from_long_texts(spark):
+    long = "la lo " * 4000
+    docs = documents(spark, [(k, f"{long}{prose(k, 9)} {'stupid' if k % 3 == 0 else ''}") for k in range(120)] + [(1000, "how stupid"), (1001, "how nice")])
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(120)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
+    assert {r.doc_id: r.predicted for r in scored.filter("doc_id >= 1000").collect()} == {1000: 1, 1001: 0}
+
+
 def test_words_spaced_out_beside_short_ones():
     plain = "what a stupid idea you are a loser this is an old house and it is a good day to read a book".split()
     judge = toxicity.Judge(toxicity.LetterModel(plain), 0.1)
