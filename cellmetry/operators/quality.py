@@ -160,7 +160,9 @@ def merge_reading_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
     first = -(2**63)
     b = base.select(*key, "value", F.lit(first).alias("_at"))
     u = updates.select(*key, "value", F.coalesce(F.unix_micros("ingested_at"), F.lit(first + 1)).alias("_at"))
-    each = b.unionByName(u).repartition(*key).groupBy(*key, "_at").agg(F.max("value").alias("value"))
+    # A fixed number of tasks: joined ones would each hold more keys, the more readings there are.
+    tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = b.unionByName(u).repartition(tasks, *key).groupBy(*key, "_at").agg(F.max("value").alias("value"))
     g = each.groupBy(*key).agg(F.max_by("value", "_at").alias("value"), F.max("_at").alias("_at"))
     return g.select(
         "run_uuid",

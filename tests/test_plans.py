@@ -49,3 +49,11 @@ def test_readings_are_dealt_out_before_they_are_compared(spark, data_dir):
     late = spark.read.parquet(f"{data_dir}/sf0.001/reading_updates.parquet")
     assert _compares_after_exchange(quality.late_reading_report(raw, late))
     assert _compares_after_exchange(clean.dedupe_readings(clean.parse_epoch_ms(raw)))
+
+
+def test_upserted_readings_stay_spread_over_tasks(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    base = clean.parse_epoch_ms(spark.read.parquet(f"{data_dir}/sf0.001/readings.parquet"))
+    merged = quality.merge_reading_updates(base, base.withColumn("ingested_at", F.current_timestamp()))
+    assert merged.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
