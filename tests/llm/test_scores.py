@@ -101,3 +101,12 @@ def test_licenses_beside_endless_lines(spark):
 def test_each_license_has_one_id(spark):
     ids = {r.license_id for r in licenses.known_licenses(spark).collect()}
     assert not {x.removesuffix("-only") for x in ids if x.endswith("-only")} & ids
+
+
+def test_only_words_that_can_be_telling_are_restored(monkeypatch):
+    judge = toxicity.Judge(toxicity.LetterModel(["stupid", "coffee", "happy", "summer"]), 0.1)
+    judge.evidence = {"stup-": 0.9}
+    restored, restore = [], judge.letters.restore
+    monkeypatch.setattr(judge.letters, "restore", lambda signs, **more: restored.append(signs) or restore(signs, **more))
+    assert judge.score("coffee in a happy summer") == 0.1 and restored == []
+    assert judge.score("sstuupppid coffee") == 0.9 and restored == ["sstuupppid"]
