@@ -5,6 +5,7 @@ import zlib
 from pathlib import Path
 
 from cellmetry.llm import licenses, quality, toxicity
+from cellmetry.llm.labelled import held_out, labelled_sample
 from tests.llm.helpers import ODD, documents, prose
 
 
@@ -32,6 +33,15 @@ def test_quality(spark):
     assert kept.columns == docs.columns and 250 <= kept.filter("doc_id < 400").count() <= 290
 
 
+def test_quality_is_learned_from_texts_beyond_the_first_sample(spark):
+    docs, labels = labelled(spark, lambda text, k: text.upper().replace(" ", "!! "))
+    first = set(labelled_sample(docs, labels, "quality", 10)["text"])
+    known = docs.filter(~held_out("doc_id") & (docs.doc_id < 400)).orderBy("doc_id").collect()
+    other = next(r.doc_id for r in known if r.text not in first)
+    every, without = (quality.train(x, labels, rows=10).weights for x in (docs, docs.filter(docs.doc_id != other)))
+    assert any((every[k] != without[k]).any() for k in every)
+
+
 def test_without_labels(spark):
     docs, labels = documents(spark, [(k, x) for k, x in enumerate(["Some text.", *ODD])]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.score for r in quality.score_quality(docs, quality.train(docs, labels)).collect()} == {0.5}
