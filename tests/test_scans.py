@@ -116,3 +116,12 @@ def test_discrete_median_matches_sorting(spark):
             continue
         n = len(vals)
         assert got[g] == (vals[(n - 1) // 2] + vals[n // 2]) / 2
+
+
+def test_row_ids_within_groups_are_distinct_and_repeatable(spark):
+    from cellmetry.operators.clean import add_row_id
+
+    df = spark.range(1000).selectExpr("id % 7 AS a", "id AS b")
+    # Two buckets for seven groups, so that groups share one.
+    one, two = ({r.b: r.id for r in add_row_id(d, ["a", "b"], bucket_bits=1, groups=["a"]).collect()} for d in (df, df.repartition(5, "b")))
+    assert one == two and len(set(one.values())) == 1000

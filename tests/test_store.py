@@ -7,7 +7,7 @@ import pytest
 
 from cellmetry.plans.refresh import publish_datasets
 from cellmetry.sources.runstore import read_run, write_by_run
-from cellmetry.sources.store import DatasetStore
+from cellmetry.sources.store import REPLACEMENTS, DatasetStore
 
 
 def test_uncommitted_versions_are_invisible(spark):
@@ -128,3 +128,16 @@ def test_rows_of_runs_are_stored_in_order_of_time(spark, tmp_path):
     for file in store.read("numbers").inputFiles():
         got = [(r.run_uuid, r.ts) for r in spark.read.parquet(file).collect()]
         assert got == sorted(got)
+
+
+def test_runs_are_replaced_without_moving_rows(spark, tmp_path):
+    store = DatasetStore(spark, str(tmp_path))
+    rows = spark.range(0, 400, 1, 4).selectExpr("id % 5 AS run_uuid", "id AS ts", "spark_partition_id() AS task")
+    store.replace_runs("numbers", rows)
+    for file in store.read("numbers").inputFiles():
+        assert spark.read.parquet(file).select("task").distinct().count() == 1
+    run = spark.range(1, 2).toDF("run_uuid")
+    for many in range(1, REPLACEMENTS + 3):
+        store.replace_runs("numbers", spark.range(many).selectExpr("1L AS run_uuid", "id AS ts", "0 AS task"), run)
+        assert dict(store.read("numbers").groupBy("run_uuid").count().collect()) == {0: 80, 1: many, 2: 80, 3: 80, 4: 80}
+    assert len(store.parts("numbers")) <= 2 * REPLACEMENTS + 1
