@@ -182,6 +182,9 @@ def dealt_out(df: DataFrame) -> DataFrame:
     """
     # Floating-point columns are left out, since equal numbers (0.0 and -0.0) may have different hashes.
     exact = [name for name, kind in df.dtypes if kind not in ("float", "double")]
+    # Readings of one moment are alike, so they take less room when they are moved together.
+    if {"run_uuid", "robot_id", "time"} <= set(exact):
+        exact = ["run_uuid", "robot_id", "time"]
     return df.repartition(*exact) if exact else df
 
 
@@ -348,9 +351,9 @@ def clean_by_run(unfilled: DataFrame, spec: SensorSpec, ids: DataFrame) -> DataF
     )
 
 
-def clean_readings(raw: DataFrame, spec: SensorSpec) -> DataFrame:
+def clean_readings(raw: DataFrame, spec: SensorSpec, materialize=None) -> DataFrame:
     """The clean table from raw readings (see :func:`clean_stage`)."""
-    return clean_stage(raw, spec).clean
+    return clean_stage(raw, spec, materialize).clean
 
 
 def unfilled_readings(raw: DataFrame, spec: SensorSpec) -> DataFrame:

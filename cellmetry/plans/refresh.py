@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmetry.operators import align, clean, features, summary
-from cellmetry.plans.pipeline import Pipeline
+from cellmetry.operators.scan import SEG, cluster_by_segment
+from cellmetry.plans.pipeline import Pipeline, shared
 from cellmetry.sources.readings import load_raw_readings, read_readings
 from cellmetry.sources.runtables import RunTables, Write
 from cellmetry.sources.store import DatasetStore, ensure_checkpoint_dir, is_inside
@@ -86,7 +87,7 @@ def refresh_stages(spark: SparkSession, input_path: str, spec: SensorSpec) -> li
         return load_raw_readings(read_readings(spark, input_path))
 
     def cleaned(t):
-        return clean.clean_readings(t("raw").select(*RAW_COLUMNS), spec)
+        return clean.clean_readings(t("raw").select(*RAW_COLUMNS), spec, materialize=shared)
 
     def quarantine(t):
         return clean.rejected(clean.validate_readings(t("raw").select(*RAW_COLUMNS), spec))
@@ -103,11 +104,16 @@ def derived_stages(spec: SensorSpec) -> list[Stage]:
     """The stages that follow from the clean table, in dependency order."""
 
     def pivot_clean(t):
-        return align.align_hold(align.pivot_channels(t("clean"), spec), spec)
+        grid = shared(align.pivot_channels(t("clean"), spec, keep_segment=True))
+        return align.align_hold(grid, spec).drop(SEG)
+
+    def positional(t):
+        wide = shared(cluster_by_segment(t("pivot_clean"), ["run_uuid"], "ts", spec.segment_ms))
+        return features.positional_features(wide, spec)
 
     return [
         Stage("pivot_clean", pivot_clean, ("clean",)),
-        Stage("additional_features", lambda t: features.positional_features(t("pivot_clean"), spec), ("pivot_clean",)),
+        Stage("additional_features", positional, ("pivot_clean",)),
         Stage("runtime_stats", lambda t: summary.runtime_stats(t("clean")), ("clean",)),
         Stage("total_distance", lambda t: summary.total_distance(t("pivot_clean"), spec), ("pivot_clean",)),
         Stage(
@@ -306,7 +312,7 @@ class RunStore:
 
     def _build(self, raw: DataFrame, ids: DataFrame, write: Write) -> None:
         """Store every derived dataset of the runs in ``raw``, each from those read back."""
-        unfilled = clean.clean_stage(raw.select(*RAW_COLUMNS), self.spec).unfilled
+        unfilled = clean.clean_stage(raw.select(*RAW_COLUMNS), self.spec, materialize=shared).unfilled
         done = {"clean": write("clean", clean.clean_by_run(unfilled, self.spec, ids))}
         stages = [*derived_stages(self.spec), Stage("run_summary", run_summary_stage, ("runtime_stats", "total_distance"))]
         run_graph(stages, set(done), lambda s: done.__setitem__(s.name, write(s.name, s.build(done.__getitem__))))

@@ -68,7 +68,7 @@ class DatasetStore:
         """
         version = self.next_version(name, tag)
         path = f"{self._dir(name)}/{version}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -57,3 +57,23 @@ def test_upserted_readings_stay_spread_over_tasks(spark, data_dir):
     base = clean.parse_epoch_ms(spark.read.parquet(f"{data_dir}/sf0.001/readings.parquet"))
     merged = quality.merge_reading_updates(base, base.withColumn("ingested_at", F.current_timestamp()))
     assert merged.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_refresh_stages_read_shared_frames(spark):
+    from cellmetry.plans.refresh import derived_stages
+    from cellmetry.spec import CLEAN_SCHEMA, SensorSpec
+
+    stages = {s.name: s for s in derived_stages(SensorSpec())}
+    wide = stages["pivot_clean"].build(lambda _: spark.createDataFrame([], CLEAN_SCHEMA))
+    features = stages["additional_features"].build(lambda _: wide)
+    for df in (wide, features):
+        assert "InMemoryTableScan" in df._jdf.queryExecution().optimizedPlan().toString() + df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_readings_of_one_moment_are_dealt_out_together(spark):
+    from cellmetry.operators.clean import dealt_out
+
+    # Made-up readings: four fields at each of 100 moments.
+    rows = spark.range(400).selectExpr("1L AS run_uuid", "1L AS robot_id", "string(id DIV 4) AS time", "string(id % 4) AS field")
+    tasks = dealt_out(rows).selectExpr("time", "spark_partition_id() AS task").distinct()
+    assert tasks.count() == 100
